@@ -58,7 +58,8 @@ def bound_rules(slots: Column, bindings: dict[str, Column]) -> Column:
         F.concat(F.coalesce(s["prefix"], F.lit("")), value(s)).alias("repl")))
 
 
-def _rules_for_run(slots: Column) -> Column:
+def run_rules(slots: Column) -> Column:
+    """Patch rules of a parsed run: slot prefix plus the bound value."""
     def value(s: Column) -> Column:
         return (F.when(s["binding"] == "master", F.col("master"))
                  .when(s["binding"] == "second", F.col("second"))
@@ -85,7 +86,7 @@ def render_runs(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     r = runs.select("run_id", "account", "home_dir", "template_set", "master", "second",
                     "workers", "port_first")
     joined = join_small(r, catalog, ["template_set"])
-    patched = joined.withColumn("_p", patch_lines_expr(F.col("text"), _rules_for_run(F.col("slots"))))
+    patched = joined.withColumn("_p", patch_lines_expr(F.col("text"), run_rules(F.col("slots"))))
     workers_text = lines_to_text("workers")
     text = (F.when(F.col("file_path") == HADOOP_WORKERS, workers_text)
              .when(F.col("file_path") == SPARK_WORKERS,

@@ -64,6 +64,11 @@ def rejected_runs(answers: DataFrame) -> DataFrame:
                     "workers_raw", "ports_raw"))
 
 
+def latest_valid_runs(answers: DataFrame) -> DataFrame:
+    """The latest valid run per account (greatest answered_at, then run_id)."""
+    return latest_per_key(valid_runs(answers), ["account"], ["answered_at", "run_id"])
+
+
 def latest_params(answers: DataFrame) -> DataFrame:
     """Latest valid run per account (by answered_at, then run_id) with run counts."""
     classified = classify_answers(answers)

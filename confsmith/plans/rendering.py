@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from confsmith.functions.text import drop_last_lines, lines_to_text
 from confsmith.operators.joins import join_small
 from confsmith.operators.render import SPARK_WORKERS, SPARK_WORKERS_TAIL, render_runs, template_catalog
-from confsmith.operators.latest import latest_per_key
-from confsmith.plans.answers import valid_runs
+from confsmith.plans.answers import latest_valid_runs, valid_runs
 from confsmith.sources.archives import broken_archives, template_files, unpack_archives
 from confsmith.sources.tables import read_table
 
@@ -20,15 +19,10 @@ def catalog_from(spark: SparkSession, root: str) -> DataFrame:
                             read_table(spark, root, "template_slots"))
 
 
-def latest_runs(answers: DataFrame) -> DataFrame:
-    """Latest valid run per account, with home_dir for the log folder binding."""
-    return latest_per_key(valid_runs(answers), ["account"], ["answered_at", "run_id"])
-
-
 def rendered_latest(spark: SparkSession, root: str, answers: DataFrame | None = None) -> DataFrame:
     """Rendered files of each account's latest valid run (the setup job's output)."""
     answers = answers if answers is not None else read_table(spark, root, "setup_answers")
-    out = render_runs(latest_runs(answers), catalog_from(spark, root))
+    out = render_runs(latest_valid_runs(answers), catalog_from(spark, root))
     return out.select("account", "file_path", "run_id", "text", "n_applied")
 
 
