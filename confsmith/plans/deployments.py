@@ -10,6 +10,8 @@ computed before the shuffle, so exchanges carry 32 bytes instead of files.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -339,3 +341,18 @@ def worker_list_drift(spark: SparkSession, root: str) -> DataFrame:
                    F.sort_array(F.array_except("_exp", "_dep")).alias("missing"),
                    F.sort_array(F.array_except("_dep", "_exp")).alias("extra"))
     return out.filter((F.size("missing") > 0) | (F.size("extra") > 0))
+
+
+# Pairs at or above this line-set Jaccard index are reported.
+NEAR_DUPLICATE_JACCARD = Fraction(19, 20)
+
+
+def near_duplicate_files(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of current files of different accounts with nearly equal line sets."""
+    from confsmith.operators.similarity import similar_pairs
+    cur = current_files(spark, root).filter(F.col("text").isNotNull() & (F.col("text") != ""))
+    one = (cur.groupBy("account", digest().alias("h"))
+              .agg(F.min("snapshot_id").alias("snapshot_id"), F.first("text").alias("text")))
+    items = one.select("snapshot_id", "account", F.array_distinct(lines_of("text")).alias("lines"))
+    pairs = similar_pairs(items, "snapshot_id", "lines", "account", NEAR_DUPLICATE_JACCARD)
+    return pairs.select(F.col("a").alias("snapshot_a"), F.col("b").alias("snapshot_b"), "similarity")
