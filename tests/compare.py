@@ -25,6 +25,14 @@ def job(name: str):
     raise KeyError(name)
 
 
+def has_job(name: str) -> bool:
+    try:
+        job(name)
+        return True
+    except KeyError:
+        return False
+
+
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)

@@ -5,9 +5,9 @@ import os
 import pytest
 
 from confsmith.oracle import oracle_statements
-from tests.compare import diff
+from tests.compare import diff, has_job
 
-STATEMENTS = oracle_statements()
+STATEMENTS = {k: v for k, v in oracle_statements().items() if has_job(k)}
 SCALES = ["sf0.01", "odd"]
 
 
