@@ -23,7 +23,8 @@ def patch_lines_expr(text: Column, rules: Column) -> Column:
     """Apply ``rules`` (array of struct line_no, pattern, repl; in order) to ``text``.
 
     Returns ``struct(text string, n_applied int)``.  NULL text stays NULL with
-    0 applied; an empty or NULL rule array leaves the text unchanged.
+    0 applied; an empty or NULL rule array leaves the text unchanged; a rule
+    with a NULL replacement never applies.
     """
     lines = lines_of(text)
     safe_rules = F.coalesce(rules, F.array())
@@ -32,8 +33,9 @@ def patch_lines_expr(text: Column, rules: Column) -> Column:
         mine = F.filter(safe_rules, lambda r: r["line_no"] == idx + 1)
 
         def step(acc: Column, r: Column) -> Column:
-            patched = replace_first(acc["l"], r["pattern"], r["repl"])
-            hit = (F.length(r["pattern"]) > 0) & (F.instr(acc["l"], r["pattern"]) > 0)
+            hit = (r["repl"].isNotNull() & (F.length(r["pattern"]) > 0)
+                   & (F.instr(acc["l"], r["pattern"]) > 0))
+            patched = F.when(hit, replace_first(acc["l"], r["pattern"], r["repl"])).otherwise(acc["l"])
             return F.struct(patched.alias("l"),
                             (acc["n"] + F.when(hit, 1).otherwise(0)).alias("n"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from confsmith.functions.text import drop_last_lines, lines_to_text
+from confsmith.functions.text import drop_last_lines, lines_of, lines_to_text, replace_first
 from confsmith.operators.joins import join_small
 from confsmith.operators.patch import patch_lines_expr
 
@@ -34,8 +34,80 @@ def slot_catalog(slots: DataFrame) -> DataFrame:
 
 
 def template_catalog(templates: DataFrame, slots: DataFrame) -> DataFrame:
-    """(template_set, file_path, text, slots) for every template file."""
-    return templates.join(slot_catalog(slots), ["template_set", "file_path"], "left")
+    """(template_set, file_path, text, slots, segments, tail) for every template file.
+
+    ``segments``/``tail`` are the template compiled around its slot lines
+    (see :func:`compile_template`), computed once on this small table.
+    """
+    cat = templates.join(slot_catalog(slots), ["template_set", "file_path"], "left")
+    return cat.withColumn("_c", compile_template(F.col("text"), F.col("slots"))).select(
+        "template_set", "file_path", "text", "slots",
+        F.col("_c.segments").alias("segments"), F.col("_c.tail").alias("tail"))
+
+
+def compile_template(text: Column, slots: Column) -> Column:
+    """Split a template around the lines that slots address.
+
+    Returns ``struct(segments, tail)``: each segment holds the text before a
+    slot line (``before``), that line's number and original content, and
+    the newline that follows it (``nl``, empty for an unterminated last
+    line); ``tail`` is the text after the last slot line.  Concatenating
+    before + line + nl over the segments, then the tail, gives the template
+    back, so rendering only has to patch the slot lines.
+    """
+    lines = lines_of(text)
+    n = F.size(lines)
+    term = text.endswith("\n")
+    lns = F.array_sort(F.array_distinct(F.filter(
+        F.transform(F.coalesce(slots, F.array()), lambda s: s["line_no"]),
+        lambda ln: (ln >= 1) & (ln <= n))))
+
+    def block(start: Column, count: Column) -> Column:
+        return F.when(count > 0, F.concat(F.array_join(F.slice(lines, start, count), "\n"), F.lit("\n"))) \
+                .otherwise(F.lit(""))
+
+    def segment(ln: Column, i: Column) -> Column:
+        prev = F.when(i == 0, F.lit(0)).otherwise(F.element_at(lns, i))
+        return F.struct(block(prev + 1, ln - prev - 1).alias("before"), ln.alias("line_no"),
+                        F.element_at(lines, ln).alias("line"),
+                        F.when((ln < n) | term, F.lit("\n")).otherwise(F.lit("")).alias("nl"))
+
+    last = F.coalesce(F.array_max(lns), F.lit(0))
+    rest = n - last
+    tail = F.when(rest > 0, F.concat(F.array_join(F.slice(lines, last + 1, rest), "\n"),
+                                     F.when(term, F.lit("\n")).otherwise(F.lit("")))).otherwise(F.lit(""))
+    return F.struct(F.transform(lns, segment).alias("segments"), tail.alias("tail"))
+
+
+def render_compiled(segments: Column, tail: Column, rules: Column) -> Column:
+    """Render a compiled template with bound rules: ``struct(text, n_applied)``."""
+    def patch(seg: Column) -> Column:
+        mine = F.filter(rules, lambda r: r["line_no"] == seg["line_no"])
+
+        def step(acc: Column, r: Column) -> Column:
+            hit = (r["repl"].isNotNull() & (F.length(r["pattern"]) > 0)
+                   & (F.instr(acc["l"], r["pattern"]) > 0))
+            return F.struct(F.when(hit, replace_first(acc["l"], r["pattern"], r["repl"]))
+                             .otherwise(acc["l"]).alias("l"),
+                            (acc["n"] + F.when(hit, 1).otherwise(0)).alias("n"))
+
+        out = F.aggregate(mine, F.struct(seg["line"].alias("l"), F.lit(0).alias("n")), step)
+        return F.struct(F.concat(seg["before"], out["l"], seg["nl"]).alias("t"), out["n"].alias("n"))
+
+    parts = F.transform(F.coalesce(segments, F.array()), patch)
+    body = F.aggregate(parts, F.lit(""), lambda acc, p: F.concat(acc, p["t"]))
+    n_applied = F.aggregate(parts, F.lit(0), lambda acc, p: acc + p["n"])
+    return F.struct(F.concat(body, tail).alias("text"), n_applied.alias("n_applied"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over the cluster's cores before a CPU-heavy fan-out.
+
+    Inputs that already have at least one partition per core are left as
+    they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def bound_rules(slots: Column, bindings: dict[str, Column]) -> Column:
@@ -59,7 +131,11 @@ def bound_rules(slots: Column, bindings: dict[str, Column]) -> Column:
 
 
 def run_rules(slots: Column) -> Column:
-    """Patch rules of a parsed run: slot prefix plus the bound value."""
+    """Patch rules of a parsed run: slot prefix plus the bound value.
+
+    A slot whose value is missing (a port slot without an offset) gets a
+    NULL replacement, which the patch step treats as "not applicable".
+    """
     def value(s: Column) -> Column:
         return (F.when(s["binding"] == "master", F.col("master"))
                  .when(s["binding"] == "second", F.col("second"))
@@ -83,10 +159,11 @@ def render_runs(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     n_applied.  The Hadoop workers file becomes the worker list; the Spark
     workers file loses its last five lines and gets the worker list.
     """
-    r = runs.select("run_id", "account", "home_dir", "template_set", "master", "second",
-                    "workers", "port_first")
-    joined = join_small(r, catalog, ["template_set"])
-    patched = joined.withColumn("_p", patch_lines_expr(F.col("text"), run_rules(F.col("slots"))))
+    r = spread(runs.select("run_id", "account", "home_dir", "template_set", "master", "second",
+                           "workers", "port_first"))
+    joined = join_small(r, catalog.drop("text"), ["template_set"])
+    patched = joined.withColumn("_p", render_compiled(F.col("segments"), F.col("tail"),
+                                                      run_rules(F.col("slots"))))
     workers_text = lines_to_text("workers")
     text = (F.when(F.col("file_path") == HADOOP_WORKERS, workers_text)
              .when(F.col("file_path") == SPARK_WORKERS,
