@@ -13,33 +13,45 @@ per-rule ``withColumn`` chain, no shuffle and no Python worker.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from confsmith.functions.text import lines_of, replace_first
 
 
-def patch_lines_expr(text: Column, rules: Column) -> Column:
-    """Apply ``rules`` (array of struct line_no, pattern, repl; in order) to ``text``.
+def patch_lines_expr(text: Column, rules: Column, targets: Column | None = None,
+                     repl: Callable[[Column], Column] | None = None) -> Column:
+    """Apply ``rules`` (array of struct with line_no and pattern; in order) to ``text``.
+
+    ``targets`` (optional) is the array of line numbers the rules address and
+    ``repl`` maps a rule struct to its replacement (default: its ``repl``
+    field).  Pass both as plain columns / field accesses: expressions built
+    outside the per-line lambda are evaluated once per line, so callers
+    precompute them on the (small) rule side.
 
     Returns ``struct(text string, n_applied int)``.  NULL text stays NULL with
     0 applied; an empty or NULL rule array leaves the text unchanged; a rule
-    with a NULL replacement never applies.
+    whose replacement is NULL never applies.
     """
     lines = lines_of(text)
-    safe_rules = F.coalesce(rules, F.array())
+    repl = repl or (lambda r: r["repl"])
 
     def patch_one(line: Column, idx: Column) -> Column:
-        mine = F.filter(safe_rules, lambda r: r["line_no"] == idx + 1)
+        mine = F.filter(F.coalesce(rules, F.array()), lambda r: r["line_no"] == idx + 1)
 
         def step(acc: Column, r: Column) -> Column:
-            hit = (r["repl"].isNotNull() & (F.length(r["pattern"]) > 0)
-                   & (F.instr(acc["l"], r["pattern"]) > 0))
-            patched = F.when(hit, replace_first(acc["l"], r["pattern"], r["repl"])).otherwise(acc["l"])
-            return F.struct(patched.alias("l"),
-                            (acc["n"] + F.when(hit, 1).otherwise(0)).alias("n"))
+            value = repl(r)
+            hit = value.isNotNull() & (F.length(r["pattern"]) > 0) & (F.instr(acc["l"], r["pattern"]) > 0)
+            patched = F.when(hit, replace_first(acc["l"], r["pattern"], value)).otherwise(acc["l"])
+            return F.struct(patched.alias("l"), (acc["n"] + F.when(hit, 1).otherwise(0)).alias("n"))
 
-        return F.aggregate(mine, F.struct(line.alias("l"), F.lit(0).alias("n")), step)
+        untouched = F.struct(line.alias("l"), F.lit(0).alias("n"))
+        folded = F.aggregate(mine, untouched, step)
+        if targets is None:
+            return folded
+        return F.when(F.coalesce(F.array_contains(targets, idx + 1), F.lit(False)), folded).otherwise(untouched)
 
     patched = F.transform(lines, patch_one)
     new_lines = F.transform(patched, lambda p: p["l"])
@@ -70,10 +82,11 @@ def patch_lines(docs: DataFrame, rules: DataFrame, on: list[str], col: str = "te
         _check_rules(rules)
     grouped = (rules.groupBy(*on)
                .agg(F.sort_array(F.collect_list(F.struct(
-                   "seq", "line_no", "pattern", F.col("replacement").alias("repl")))).alias("_rules")))
+                   "seq", "line_no", "pattern", F.col("replacement").alias("repl")))).alias("_rules"),
+                    F.collect_set("line_no").alias("_targets")))
     joined = docs.join(grouped, on=on, how="left")
-    out = joined.withColumn("_p", patch_lines_expr(F.col(col), F.col("_rules")))
+    out = joined.withColumn("_p", patch_lines_expr(F.col(col), F.col("_rules"), F.col("_targets")))
     return (out.withColumn(col, F.col("_p.text"))
                .withColumn("n_applied", F.col("_p.n_applied"))
-               .drop("_p", "_rules"))
+               .drop("_p", "_rules", "_targets"))
 

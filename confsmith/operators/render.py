@@ -9,12 +9,13 @@ values from its own columns and runs the one-pass patch fold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from confsmith.functions.text import drop_last_lines, lines_of, lines_to_text, replace_first
 from confsmith.operators.joins import join_small
-from confsmith.operators.patch import patch_lines_expr
 
 # Template files rewritten from the worker list instead of by slots.
 HADOOP_WORKERS = "hadoopConf/workers"
@@ -26,11 +27,12 @@ LOG_DIR_SUFFIX = "/sparkConf/logs"
 
 
 def slot_catalog(slots: DataFrame) -> DataFrame:
-    """Slots grouped per (template_set, file_path), ordered by seq."""
+    """Slots grouped per (template_set, file_path), ordered by seq, with their lines."""
     s = slots.dropDuplicates(["template_set", "seq"])
     return (s.groupBy("template_set", "file_path")
              .agg(F.sort_array(F.collect_list(F.struct(
-                 "seq", "line_no", "pattern", "prefix", "binding", "port_offset"))).alias("slots")))
+                 "seq", "line_no", "pattern", "prefix", "binding", "port_offset"))).alias("slots"),
+                  F.collect_set("line_no").alias("slot_lines")))
 
 
 def template_catalog(templates: DataFrame, slots: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def template_catalog(templates: DataFrame, slots: DataFrame) -> DataFrame:
     """
     cat = templates.join(slot_catalog(slots), ["template_set", "file_path"], "left")
     return cat.withColumn("_c", compile_template(F.col("text"), F.col("slots"))).select(
-        "template_set", "file_path", "text", "slots",
+        "template_set", "file_path", "text", "slots", "slot_lines",
         F.col("_c.segments").alias("segments"), F.col("_c.tail").alias("tail"))
 
 
@@ -70,6 +72,7 @@ def compile_template(text: Column, slots: Column) -> Column:
         prev = F.when(i == 0, F.lit(0)).otherwise(F.element_at(lns, i))
         return F.struct(block(prev + 1, ln - prev - 1).alias("before"), ln.alias("line_no"),
                         F.element_at(lines, ln).alias("line"),
+                        F.filter(F.coalesce(slots, F.array()), lambda s: s["line_no"] == ln).alias("slots"),
                         F.when((ln < n) | term, F.lit("\n")).otherwise(F.lit("")).alias("nl"))
 
     last = F.coalesce(F.array_max(lns), F.lit(0))
@@ -79,19 +82,21 @@ def compile_template(text: Column, slots: Column) -> Column:
     return F.struct(F.transform(lns, segment).alias("segments"), tail.alias("tail"))
 
 
-def render_compiled(segments: Column, tail: Column, rules: Column) -> Column:
-    """Render a compiled template with bound rules: ``struct(text, n_applied)``."""
-    def patch(seg: Column) -> Column:
-        mine = F.filter(rules, lambda r: r["line_no"] == seg["line_no"])
+def render_compiled(segments: Column, tail: Column, value: Callable[[Column], Column]) -> Column:
+    """Render a compiled template: ``struct(text, n_applied)``.
 
-        def step(acc: Column, r: Column) -> Column:
-            hit = (r["repl"].isNotNull() & (F.length(r["pattern"]) > 0)
-                   & (F.instr(acc["l"], r["pattern"]) > 0))
-            return F.struct(F.when(hit, replace_first(acc["l"], r["pattern"], r["repl"]))
-                             .otherwise(acc["l"]).alias("l"),
+    ``value`` maps a slot struct to its bound value (built from the row's
+    own columns); each segment folds only its own slots, in seq order.
+    """
+    def patch(seg: Column) -> Column:
+        def step(acc: Column, s: Column) -> Column:
+            v = value(s)
+            hit = v.isNotNull() & (F.length(s["pattern"]) > 0) & (F.instr(acc["l"], s["pattern"]) > 0)
+            repl = F.concat(F.coalesce(s["prefix"], F.lit("")), v)
+            return F.struct(F.when(hit, replace_first(acc["l"], s["pattern"], repl)).otherwise(acc["l"]).alias("l"),
                             (acc["n"] + F.when(hit, 1).otherwise(0)).alias("n"))
 
-        out = F.aggregate(mine, F.struct(seg["line"].alias("l"), F.lit(0).alias("n")), step)
+        out = F.aggregate(seg["slots"], F.struct(seg["line"].alias("l"), F.lit(0).alias("n")), step)
         return F.struct(F.concat(seg["before"], out["l"], seg["nl"]).alias("t"), out["n"].alias("n"))
 
     parts = F.transform(F.coalesce(segments, F.array()), patch)
@@ -110,45 +115,38 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def bound_rules(slots: Column, bindings: dict[str, Column]) -> Column:
-    """Turn slot structs into patch rules with the bound replacement text.
+def binding_value(s: Column, bindings: dict[str, Column]) -> Column:
+    """Value of slot ``s`` from named bindings (string Columns of the row).
 
-    ``bindings`` maps a binding name to a string Column of the parameter row.
     A slot with an unknown binding fails the job rather than render wrongly.
     """
-    def value(s: Column) -> Column:
-        expr = None
-        for name, col in bindings.items():
-            expr = (F.when(s["binding"] == name, col) if expr is None
-                    else expr.when(s["binding"] == name, col))
-        unknown = F.raise_error(F.concat(F.lit("unknown slot binding: "),
-                                         F.coalesce(s["binding"], F.lit("NULL"))))
-        return expr.otherwise(unknown.cast("string"))
-
-    return F.transform(F.coalesce(slots, F.array()), lambda s: F.struct(
-        s["line_no"].alias("line_no"), s["pattern"].alias("pattern"),
-        F.concat(F.coalesce(s["prefix"], F.lit("")), value(s)).alias("repl")))
+    expr = None
+    for name, col in bindings.items():
+        expr = F.when(s["binding"] == name, col) if expr is None else expr.when(s["binding"] == name, col)
+    unknown = F.raise_error(F.concat(F.lit("unknown slot binding: "),
+                                     F.coalesce(s["binding"], F.lit("NULL")))).cast("string")
+    return unknown if expr is None else expr.otherwise(unknown)
 
 
-def run_rules(slots: Column) -> Column:
-    """Patch rules of a parsed run: slot prefix plus the bound value.
+def slot_value(s: Column) -> Column:
+    """Bound value of a lab slot for the run in the current row.
 
-    A slot whose value is missing (a port slot without an offset) gets a
-    NULL replacement, which the patch step treats as "not applicable".
+    ``master``/``second`` are the host answers, ``port`` is port_first plus
+    the slot's offset and ``log_dir`` is the home folder's log folder.  A
+    port slot without an offset has no value (NULL) and does not apply; an
+    unknown binding fails the job.
     """
-    def value(s: Column) -> Column:
-        return (F.when(s["binding"] == "master", F.col("master"))
-                 .when(s["binding"] == "second", F.col("second"))
-                 .when(s["binding"] == "port",
-                       (F.col("port_first") + s["port_offset"]).cast("string"))
-                 .when(s["binding"] == "log_dir", F.concat(F.col("home_dir"), F.lit(LOG_DIR_SUFFIX)))
-                 .otherwise(F.raise_error(F.concat(F.lit("unknown slot binding: "),
-                                                   F.coalesce(s["binding"], F.lit("NULL"))))
-                            .cast("string")))
+    return (F.when(s["binding"] == "master", F.col("master"))
+             .when(s["binding"] == "second", F.col("second"))
+             .when(s["binding"] == "port", (F.col("port_first") + s["port_offset"]).cast("string"))
+             .when(s["binding"] == "log_dir", F.concat(F.col("home_dir"), F.lit(LOG_DIR_SUFFIX)))
+             .otherwise(F.raise_error(F.concat(F.lit("unknown slot binding: "),
+                                               F.coalesce(s["binding"], F.lit("NULL")))).cast("string")))
+
 
-    return F.transform(F.coalesce(slots, F.array()), lambda s: F.struct(
-        s["line_no"].alias("line_no"), s["pattern"].alias("pattern"),
-        F.concat(F.coalesce(s["prefix"], F.lit("")), value(s)).alias("repl")))
+def slot_repl(s: Column) -> Column:
+    """Replacement text of a lab slot: its prefix followed by the bound value."""
+    return F.concat(F.coalesce(s["prefix"], F.lit("")), slot_value(s))
 
 
 def render_runs(runs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -161,9 +159,8 @@ def render_runs(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     r = spread(runs.select("run_id", "account", "home_dir", "template_set", "master", "second",
                            "workers", "port_first"))
-    joined = join_small(r, catalog.drop("text"), ["template_set"])
-    patched = joined.withColumn("_p", render_compiled(F.col("segments"), F.col("tail"),
-                                                      run_rules(F.col("slots"))))
+    joined = join_small(r, catalog.drop("text", "slots", "slot_lines"), ["template_set"])
+    patched = joined.withColumn("_p", render_compiled(F.col("segments"), F.col("tail"), slot_value))
     workers_text = lines_to_text("workers")
     text = (F.when(F.col("file_path") == HADOOP_WORKERS, workers_text)
              .when(F.col("file_path") == SPARK_WORKERS,
@@ -182,9 +179,11 @@ def render_templates(params: DataFrame, catalog: DataFrame, bindings: dict[str,
     binding names to string Columns over ``params``.  Adds ``file_path``,
     ``text`` and ``n_applied`` to the parameter columns.
     """
-    joined = join_small(params, catalog.withColumnRenamed("text", "_tpl"), on)
-    rules = bound_rules(F.col("slots"), bindings)
-    out = joined.withColumn("_p", patch_lines_expr(F.col("_tpl"), rules))
+    compiled = catalog.withColumn("_c", compile_template(F.col("text"), F.col("slots"))).select(
+        *on, "file_path", F.col("_c.segments").alias("_segments"), F.col("_c.tail").alias("_tail"))
+    joined = join_small(params, compiled, on)
+    out = joined.withColumn("_p", render_compiled(F.col("_segments"), F.col("_tail"),
+                                                  lambda s: binding_value(s, bindings)))
     return (out.withColumn("text", F.col("_p.text"))
                .withColumn("n_applied", F.col("_p.n_applied").cast("int"))
-               .drop("_p", "_tpl", "slots"))
+               .drop("_p", "_segments", "_tail"))
