@@ -71,6 +71,24 @@ def _scan_batches(batches):
             yield pd.DataFrame(rows, columns=cols) if rows else pd.DataFrame(columns=cols)
 
 
+def read_archives(spark, path: str, glob: str = "*.tar.gz") -> DataFrame:
+    """Load every archive file under ``path`` (matching ``glob``) and unpack it.
+
+    Output: archive (file path), template_set (NULL), member_index, member,
+    size, content.  Each file is one ``binaryFile`` row (so one archive must
+    fit in a task; scale comes from many archive files).  Unreadable files
+    fail the job with their path, since a file corpus has no report table.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path)
+             .select(F.col("path").alias("archive"), F.lit(None).cast("string").alias("template_set"), "content"))
+    scanned = scan_archives(files)
+    checked = scanned.withColumn("_fail", F.when(F.col("error").isNotNull(), F.raise_error(
+        F.concat(F.lit("unreadable archive "), F.col("archive"), F.lit(": "), F.col("error")))))
+    return (checked.filter(F.col("_fail").isNull() & F.col("error").isNull())
+                   .select("archive", "template_set", "member_index", "member", "size", "content"))
+
+
 def scan_archives(archives: DataFrame) -> DataFrame:
     """One row per regular-file member, or one error row per unreadable archive."""
     return (archives.select("archive", "template_set", "content")
