@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from confsmith.functions.text import lines_of, replace_first
 
 
-def patch_lines_expr(text: Column, rules: Column, targets: Column | None = None,
-                     repl: Callable[[Column], Column] | None = None) -> Column:
-    """Apply ``rules`` (array of struct with line_no and pattern; in order) to ``text``.
+def with_patched(df: DataFrame, text: str, rules: Column, targets: Column | None = None,
+                 repl: Callable[[Column], Column] | None = None,
+                 out_text: str = "text", out_n: str = "n_applied") -> DataFrame:
+    """Apply ``rules`` (array of struct with line_no and pattern; in order) to column ``text``.
 
     ``targets`` (optional) is the array of line numbers the rules address and
     ``repl`` maps a rule struct to its replacement (default: its ``repl``
@@ -31,35 +32,35 @@ def patch_lines_expr(text: Column, rules: Column, targets: Column | None = None,
     outside the per-line lambda are evaluated once per line, so callers
     precompute them on the (small) rule side.
 
-    Returns ``struct(text string, n_applied int)``.  NULL text stays NULL with
-    0 applied; an empty or NULL rule array leaves the text unchanged; a rule
-    whose replacement is NULL never applies.
+    Adds ``out_text`` and ``out_n``.  NULL text stays NULL with 0 applied; an
+    empty or NULL rule array leaves the text unchanged; a rule whose
+    replacement is NULL never applies.  The patched lines are materialised in
+    their own projection (one ``transform``), and joined and counted in the
+    next, so the work is linear in the document and done once.
     """
-    lines = lines_of(text)
     repl = repl or (lambda r: r["repl"])
 
-    def patch_one(line: Column, idx: Column) -> Column:
-        mine = F.filter(F.coalesce(rules, F.array()), lambda r: r["line_no"] == idx + 1)
+    def step(acc: Column, r: Column) -> Column:
+        value = repl(r)
+        hit = value.isNotNull() & (F.length(r["pattern"]) > 0) & (F.instr(acc["l"], r["pattern"]) > 0)
+        patched = F.when(hit, replace_first(acc["l"], r["pattern"], value)).otherwise(acc["l"])
+        return F.struct(patched.alias("l"), (acc["n"] + F.when(hit, 1).otherwise(0)).alias("n"))
 
-        def step(acc: Column, r: Column) -> Column:
-            value = repl(r)
-            hit = value.isNotNull() & (F.length(r["pattern"]) > 0) & (F.instr(acc["l"], r["pattern"]) > 0)
-            patched = F.when(hit, replace_first(acc["l"], r["pattern"], value)).otherwise(acc["l"])
-            return F.struct(patched.alias("l"), (acc["n"] + F.when(hit, 1).otherwise(0)).alias("n"))
-
-        untouched = F.struct(line.alias("l"), F.lit(0).alias("n"))
+    def line(ln: Column, i: Column) -> Column:
+        untouched = F.struct(ln.alias("l"), F.lit(0).alias("n"))
+        mine = F.filter(F.coalesce(rules, F.array()), lambda r: r["line_no"] == i + 1)
         folded = F.aggregate(mine, untouched, step)
         if targets is None:
             return folded
-        return F.when(F.coalesce(F.array_contains(targets, idx + 1), F.lit(False)), folded).otherwise(untouched)
+        return F.when(F.coalesce(F.array_contains(targets, i + 1), F.lit(False)), folded).otherwise(untouched)
 
-    patched = F.transform(lines, patch_one)
-    new_lines = F.transform(patched, lambda p: p["l"])
-    n_applied = F.aggregate(patched, F.lit(0), lambda a, p: a + p["n"])
-    new_text = (F.when(text.isNull(), F.lit(None).cast("string"))
-                 .otherwise(F.concat(F.array_join(new_lines, "\n"),
-                                     F.when(text.endswith("\n"), F.lit("\n")).otherwise(F.lit("")))))
-    return F.struct(new_text.alias("text"), F.coalesce(n_applied, F.lit(0)).alias("n_applied"))
+    t = F.col(text)
+    staged = df.withColumn("_patched", F.transform(lines_of(t), line))
+    new_text = F.when(t.isNull(), F.lit(None).cast("string")).otherwise(F.concat(
+        F.array_join(F.transform("_patched", lambda p: p["l"]), "\n"),
+        F.when(t.endswith("\n"), F.lit("\n")).otherwise(F.lit(""))))
+    count = F.coalesce(F.aggregate("_patched", F.lit(0), lambda a, p: a + p["n"]), F.lit(0))
+    return staged.withColumn(out_text, new_text).withColumn(out_n, count).drop("_patched")
 
 
 def _check_rules(rules: DataFrame) -> None:
@@ -85,8 +86,5 @@ def patch_lines(docs: DataFrame, rules: DataFrame, on: list[str], col: str = "te
                    "seq", "line_no", "pattern", F.col("replacement").alias("repl")))).alias("_rules"),
                     F.collect_set("line_no").alias("_targets")))
     joined = docs.join(grouped, on=on, how="left")
-    out = joined.withColumn("_p", patch_lines_expr(F.col(col), F.col("_rules"), F.col("_targets")))
-    return (out.withColumn(col, F.col("_p.text"))
-               .withColumn("n_applied", F.col("_p.n_applied"))
-               .drop("_p", "_rules", "_targets"))
+    return with_patched(joined, col, F.col("_rules"), F.col("_targets"), out_text=col).drop("_rules", "_targets")
 

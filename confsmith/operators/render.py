@@ -86,23 +86,27 @@ def render_compiled(segments: Column, tail: Column, value: Callable[[Column], Co
     """Render a compiled template: ``struct(text, n_applied)``.
 
     ``value`` maps a slot struct to its bound value (built from the row's
-    own columns); each segment folds only its own slots, in seq order.
+    own columns); each segment folds only its own slots, in seq order.  One
+    pass over the segments builds the text and the count together (the
+    inner fold's finish step appends to the outer accumulator), so nothing
+    is evaluated twice.
     """
-    def patch(seg: Column) -> Column:
-        def step(acc: Column, s: Column) -> Column:
-            v = value(s)
-            hit = v.isNotNull() & (F.length(s["pattern"]) > 0) & (F.instr(acc["l"], s["pattern"]) > 0)
-            repl = F.concat(F.coalesce(s["prefix"], F.lit("")), v)
-            return F.struct(F.when(hit, replace_first(acc["l"], s["pattern"], repl)).otherwise(acc["l"]).alias("l"),
-                            (acc["n"] + F.when(hit, 1).otherwise(0)).alias("n"))
-
-        out = F.aggregate(seg["slots"], F.struct(seg["line"].alias("l"), F.lit(0).alias("n")), step)
-        return F.struct(F.concat(seg["before"], out["l"], seg["nl"]).alias("t"), out["n"].alias("n"))
-
-    parts = F.transform(F.coalesce(segments, F.array()), patch)
-    body = F.aggregate(parts, F.lit(""), lambda acc, p: F.concat(acc, p["t"]))
-    n_applied = F.aggregate(parts, F.lit(0), lambda acc, p: acc + p["n"])
-    return F.struct(F.concat(body, tail).alias("text"), n_applied.alias("n_applied"))
+    def step(acc: Column, s: Column) -> Column:
+        v = value(s)
+        hit = v.isNotNull() & (F.length(s["pattern"]) > 0) & (F.instr(acc["l"], s["pattern"]) > 0)
+        repl = F.concat(F.coalesce(s["prefix"], F.lit("")), v)
+        return F.struct(F.when(hit, replace_first(acc["l"], s["pattern"], repl)).otherwise(acc["l"]).alias("l"),
+                        (acc["n"] + F.when(hit, 1).otherwise(0)).alias("n"))
+
+    def segment(acc: Column, seg: Column) -> Column:
+        return F.aggregate(
+            seg["slots"], F.struct(seg["line"].alias("l"), F.lit(0).alias("n")), step,
+            lambda done: F.struct(F.concat(acc["text"], seg["before"], done["l"], seg["nl"]).alias("text"),
+                                  (acc["n_applied"] + done["n"]).alias("n_applied")))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n_applied"))
+    return F.aggregate(F.coalesce(segments, F.array()), start, segment,
+                       lambda r: F.struct(F.concat(r["text"], tail).alias("text"), r["n_applied"].alias("n_applied")))
 
 
 def spread(df: DataFrame) -> DataFrame:

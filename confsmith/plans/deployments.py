@@ -19,7 +19,7 @@ from confsmith.functions.text import drop_last_lines, lines_of, rstrip_blanks_cr
 from confsmith.functions.xmlcheck import xml_properties
 from confsmith.operators.joins import join_small
 from confsmith.operators.latest import latest_per_key
-from confsmith.operators.patch import patch_lines_expr
+from confsmith.operators.patch import with_patched
 from confsmith.operators.render import slot_catalog, slot_repl
 from confsmith.plans.answers import latest_params, latest_valid_runs
 from confsmith.plans.rendering import rendered_latest
@@ -316,9 +316,9 @@ def fill_leftover_placeholders(spark: SparkSession, root: str) -> DataFrame:
     it comes out unchanged with ``n_applied = 0``.
     """
     j = _current_with_account_slots(spark, root, how="left")
-    p = j.withColumn("_p", patch_lines_expr(F.col("text"), F.col("slots"), F.col("slot_lines"), repl=slot_repl))
-    return p.select("snapshot_id", "account", "node", "path", F.col("_p.text").alias("text"),
-                    F.col("_p.n_applied").cast("int").alias("n_applied"))
+    p = with_patched(j, "text", F.col("slots"), F.col("slot_lines"), repl=slot_repl)
+    return p.select("snapshot_id", "account", "node", "path", "text",
+                    F.col("n_applied").cast("int").alias("n_applied"))
 
 
 def trim_worker_file_tails(spark: SparkSession, root: str) -> DataFrame:
