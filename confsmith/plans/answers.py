@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from confsmith.functions.text import norm_host, split_fields, trim_ws
 from confsmith.operators.latest import latest_per_key
+from confsmith.operators.ordered import fill_backward, fill_forward, running_sums, with_bucket
 from confsmith.sources.tables import read_table
 
 # ports_raw after trimming: two runs of ASCII digits separated by white space.
@@ -105,22 +106,27 @@ def late_answer_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Runs received more than a day after they were answered.
 
     ``superseded``: the account has a later-answered run that was received
-    before this one.  The check is a per-account window ordered by
-    answered_at: the minimum received_at over the strictly later-answered
-    runs (a range frame, so ties in answered_at are not "later").
+    before this one, i.e. the minimum received_at over the strictly
+    later-answered runs is earlier.  That suffix minimum is computed per
+    (account, day of answer) with a range frame, plus a carry of the minimum
+    over the account's later days, so a hot account is not one task.
     """
     a = read_table(spark, root, "setup_answers").select(
         "run_id", "account", "answered_at", "received_at")
-    a = a.withColumn("_ans_us", F.unix_micros(F.col("answered_at").cast("timestamp")))
-    w = (Window.partitionBy("account").orderBy("_ans_us")
-         .rangeBetween(1, Window.unboundedFollowing))
+    a = with_bucket(a.withColumn("_ans_us", F.unix_micros(F.col("answered_at").cast("timestamp"))), "answered_at")
+    within = (Window.partitionBy("account", "_bkt").orderBy("_ans_us")
+              .rangeBetween(1, Window.unboundedFollowing))
+    per_day = a.groupBy("account", "_bkt").agg(F.min("received_at").alias("_day_min"))
+    later_days = per_day.select("account", "_bkt", F.min("_day_min").over(
+        Window.partitionBy("account").orderBy("_bkt").rowsBetween(1, Window.unboundedFollowing)).alias("_carry"))
     delay_us = F.unix_micros(F.col("received_at").cast("timestamp")) - F.col("_ans_us")
-    return (a.withColumn("_min_later_recv", F.min("received_at").over(w))
-             .filter(delay_us > 24 * 3600 * 1_000_000)
-             .select("run_id", "account",
-                     F.floor(delay_us / 1_000_000).cast("long").alias("delay_seconds"),
-                     F.coalesce(F.col("_min_later_recv") < F.col("received_at"),
-                                F.lit(False)).alias("superseded")))
+    j = (a.withColumn("_min_in", F.min("received_at").over(within))
+          .filter(delay_us > 24 * 3600 * 1_000_000)
+          .join(later_days, ["account", "_bkt"]))
+    later_min = F.least(F.col("_min_in"), F.col("_carry"))
+    return j.select("run_id", "account",
+                    F.floor(delay_us / 1_000_000).cast("long").alias("delay_seconds"),
+                    F.coalesce(later_min < F.col("received_at"), F.lit(False)).alias("superseded"))
 
 
 def template_set_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -186,11 +192,12 @@ def setup_retry_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Per account, runs grouped into sessions split by gaps over 30 minutes."""
     c = classify_answers(read_table(spark, root, "setup_answers")).select(
         "run_id", "account", "answered_at", "valid")
-    w = Window.partitionBy("account").orderBy("answered_at", "run_id")
+    order = ["answered_at", "run_id"]
+    d = fill_forward(with_bucket(c, "answered_at"), ["account"], order, {"_prev": F.col("answered_at")})
     gap = (F.unix_micros(F.col("answered_at").cast("timestamp"))
-           - F.unix_micros(F.lag("answered_at").over(w).cast("timestamp")))
-    starts = c.withColumn("_new", F.when(gap.isNull() | (gap > 30 * 60 * 1_000_000), 1).otherwise(0))
-    sess = starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+           - F.unix_micros(F.col("_prev").cast("timestamp")))
+    new = F.when(F.col("_prev").isNull() | (gap > 30 * 60 * 1_000_000), 1).otherwise(0)
+    sess = running_sums(d, ["account"], order, {"_sid": new})
     return (sess.groupBy("account", "_sid")
                 .agg(F.min_by("run_id", F.struct("answered_at", "run_id")).alias("first_run_id"),
                      F.min("answered_at").alias("started_at"),
@@ -231,25 +238,25 @@ def account_param_history(spark: SparkSession, root: str) -> DataFrame:
     """
     v = valid_runs(read_table(spark, root, "setup_answers"))
     params = F.struct("template_set", "master", "second", "workers", "port_first", "port_last")
-    w = Window.partitionBy("account").orderBy("answered_at", "run_id")
-    marked = v.withColumn("_p", params).withColumn(
-        "_new", F.when(F.lag("_p").over(w).isNull() | (F.lag("_p").over(w) != F.col("_p")), 1).otherwise(0))
-    ver = marked.withColumn("_vid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    order = ["answered_at", "run_id"]
+    d = fill_forward(with_bucket(v.withColumn("_p", params), "answered_at"), ["account"], order,
+                     {"_prev_p": F.col("_p")})
+    new = F.when(F.col("_prev_p").isNull() | (F.col("_prev_p") != F.col("_p")), 1).otherwise(0)
+    ver = running_sums(d, ["account"], order, {"_vid": new})
     versions = (ver.groupBy("account", "_vid")
                 .agg(F.min_by(F.struct("run_id", "answered_at", "_p"), F.struct("answered_at", "run_id")).alias("_f"),
-                     F.count(F.lit(1)).alias("n_runs")))
-    wv = Window.partitionBy("account").orderBy("_vid")
-    return (versions
-            .withColumn("valid_to", F.lead("_f.answered_at").over(wv))
-            .withColumn("is_current", F.lead("_vid").over(wv).isNull())
-            .select("account",
-                    F.col("_f.run_id").alias("first_run_id"),
-                    F.col("_f.answered_at").alias("valid_from"),
-                    "valid_to",
-                    F.col("_f._p.template_set").alias("template_set"),
-                    F.col("_f._p.master").alias("master"),
-                    F.col("_f._p.second").alias("second"),
-                    F.col("_f._p.workers").alias("workers"),
-                    F.col("_f._p.port_first").alias("port_first"),
-                    F.col("_f._p.port_last").alias("port_last"),
-                    "n_runs", "is_current"))
+                     F.count(F.lit(1)).alias("n_runs"))
+                .withColumn("valid_from", F.col("_f.answered_at")))
+    nxt = fill_backward(with_bucket(versions, "valid_from"), ["account"], ["valid_from", "_vid"],
+                        {"valid_to": F.col("valid_from")})
+    return nxt.select("account",
+                      F.col("_f.run_id").alias("first_run_id"),
+                      "valid_from",
+                      "valid_to",
+                      F.col("_f._p.template_set").alias("template_set"),
+                      F.col("_f._p.master").alias("master"),
+                      F.col("_f._p.second").alias("second"),
+                      F.col("_f._p.workers").alias("workers"),
+                      F.col("_f._p.port_first").alias("port_first"),
+                      F.col("_f._p.port_last").alias("port_last"),
+                      "n_runs", F.col("valid_to").isNull().alias("is_current"))

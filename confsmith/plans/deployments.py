@@ -19,6 +19,7 @@ from confsmith.functions.text import drop_last_lines, lines_of, rstrip_blanks_cr
 from confsmith.functions.xmlcheck import xml_properties
 from confsmith.operators.joins import join_small
 from confsmith.operators.latest import latest_per_key
+from confsmith.operators.ordered import fill_forward, with_bucket
 from confsmith.operators.patch import with_patched
 from confsmith.operators.render import slot_catalog, slot_repl
 from confsmith.plans.answers import latest_params, latest_valid_runs
@@ -117,15 +118,18 @@ def config_change_frequency(spark: SparkSession, root: str) -> DataFrame:
     """How often each file's content changed over its collected history.
 
     Texts are compared by digest, computed before the shuffle.  Duplicate
-    loads sit next to each other in the ordering and compare equal.
+    loads sit next to each other in the ordering and compare equal.  The
+    previous snapshot comes from a bucketed ordered scan, so one file with a
+    very long history does not land in a single task.
     """
     nf = read_table(spark, root, "node_files").select(
         *FILE_KEY, "snapshot_id", "collected_at", digest().alias("h"))
-    w = Window.partitionBy(*FILE_KEY).orderBy("collected_at", "snapshot_id")
-    prev_h = F.lag("h").over(w)
-    prev_id = F.lag("snapshot_id").over(w)
-    changed = prev_id.isNotNull() & (prev_id != F.col("snapshot_id")) & ~F.col("h").eqNullSafe(prev_h)
-    return (nf.withColumn("_chg", changed.cast("long"))
+    order = ["collected_at", "snapshot_id"]
+    d = fill_forward(with_bucket(nf, "collected_at"), FILE_KEY, order,
+                     {"_prev": F.struct("snapshot_id", "h")})
+    changed = (F.col("_prev").isNotNull() & (F.col("_prev.snapshot_id") != F.col("snapshot_id"))
+               & ~F.col("h").eqNullSafe(F.col("_prev.h")))
+    return (d.withColumn("_chg", changed.cast("long"))
               .groupBy(*FILE_KEY)
               .agg(F.countDistinct("snapshot_id").alias("n_snapshots"),
                    F.sum("_chg").alias("n_changes"),

@@ -4,7 +4,7 @@ Features are point-in-time: for every start step only setup answers and
 file snapshots dated strictly before its ``began_at`` count.  They are
 computed without pairing steps with history rows: steps, answers and
 snapshots of an account are merged into one time-ordered event stream and
-running sums / last values over a window give each step the state of the
+bucketed running sums / last values give each step the state of the
 account just before it.
 
 Training uses steps of accounts whose name ends in 0-7; steps of the
@@ -18,10 +18,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confsmith.functions.text import lines_of
+from confsmith.operators.ordered import fill_forward, running_sums, with_bucket
 from confsmith.plans.answers import classify_answers
 from confsmith.sources.tables import read_table
 
@@ -66,34 +67,29 @@ FEATURES = ["n_runs", "n_invalid", "share_invalid", "last_span", "last_workers",
 
 
 def step_features(spark: SparkSession, root: str) -> DataFrame:
-    """One row per start step (exit code known) with point-in-time features."""
-    ev = _events(spark, root).withColumn("_us", F.unix_micros(F.col("t").cast("timestamp")))
-    # Strictly earlier history: order by time, and put steps before same-time events.
-    w = (Window.partitionBy("account").orderBy("_us", F.col("kind").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-
-    def cum(c):
-        return F.coalesce(F.sum(c).over(w), F.lit(0.0))
-
-    def last(c):
-        return F.last(c, ignorenulls=True).over(w)
-
+    """One row per start step (exit code known) with point-in-time features.
+
+    Running sums and last values come from bucketed ordered scans over the
+    merged event stream (steps sort before history rows of the same
+    instant, so only strictly earlier history counts).
+    """
+    ev = _events(spark, root).withColumn("_us", F.unix_micros(F.col("t").cast("timestamp"))) \
+                             .withColumn("_kd", -F.col("kind"))
+    ev = with_bucket(ev, "t")
+    order = ["_us", "_kd"]
     is_a = (F.col("kind") == 0).cast("double")
     is_f = (F.col("kind") == 1).cast("double")
-    x = ev.select(
-        "account", "entry_id", "kind", "label", "node", "service", "step", "_us",
-        cum(is_a).alias("n_runs"),
-        cum(is_a * (1 - F.coalesce("a_valid", F.lit(1.0)))).alias("n_invalid"),
-        last("a_span").alias("last_span"), last("a_workers").alias("last_workers"),
-        cum(F.coalesce("a_messy", F.lit(0.0))).alias("n_messy"),
-        last(F.when(F.col("kind") == 0, F.col("_us"))).alias("_last_a"),
-        F.min(F.when(F.col("kind") == 0, F.col("_us"))).over(w).alias("_first_a"),
-        last("a_master").alias("_master"),
-        cum(is_f).alias("n_files"),
-        *[cum(F.coalesce(c, F.lit(0.0))).alias("_" + c) for c in
-          ["f_null", "f_empty", "f_crlf", "f_nofinal", "f_nonascii", "f_long", "f_placeholder", "f_len"]],
-        last(F.when(F.col("kind") == 1, F.col("_us"))).alias("_last_f"))
-    steps = x.filter(F.col("kind") == 2)
+    flags = ["f_null", "f_empty", "f_crlf", "f_nofinal", "f_nonascii", "f_long", "f_placeholder", "f_len"]
+    sums = {"n_runs": is_a, "n_invalid": is_a * (1 - F.coalesce("a_valid", F.lit(1.0))),
+            "n_messy": F.coalesce("a_messy", F.lit(0.0)), "n_files": is_f,
+            **{"_" + c: F.coalesce(c, F.lit(0.0)) for c in flags}}
+    x = running_sums(ev, ["account"], order, sums, inclusive=False)
+    x = fill_forward(x, ["account"], order, {
+        "last_span": F.col("a_span"), "last_workers": F.col("a_workers"), "_master": F.col("a_master"),
+        "_last_a": F.when(F.col("kind") == 0, F.col("_us")), "_last_f": F.when(F.col("kind") == 1, F.col("_us"))})
+    first_a = ev.filter(F.col("kind") == 0).groupBy("account").agg(F.min("_us").alias("_first_us"))
+    steps = x.filter(F.col("kind") == 2).join(first_a, "account", "left").withColumn(
+        "_first_a", F.when(F.col("_first_us") < F.col("_us"), F.col("_first_us")))
     hours = lambda c: (F.col("_us") - F.col(c)) / 3.6e9
     share = lambda c: F.when(F.col("n_files") > 0, F.col(c) / F.col("n_files"))
     return steps.select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from confsmith.operators.ordered import fill_backward, fill_forward, running_sums, with_bucket
 from confsmith.plans.answers import classify_answers, latest_params
 from confsmith.sources.tables import read_table
 
@@ -19,13 +20,19 @@ START_ORDER = ["dfs", "yarn", "spark"]
 STOP_ORDER = ["spark", "yarn", "dfs"]
 
 
+ORDER = ["began_at", "entry_id"]
+
+
 def script_runs(steps: DataFrame) -> DataFrame:
-    """One row per script run with its ordered services and outcome."""
-    w = Window.partitionBy("account").orderBy("began_at", "entry_id")
-    marked = steps.withColumn(
-        "_new", F.when(F.lag("script").over(w).isNull() | (F.lag("script").over(w) != F.col("script")), 1)
-                 .otherwise(0))
-    runs = marked.withColumn("_rid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    """One row per script run with its ordered services and outcome.
+
+    The run boundaries come from bucketed ordered scans (previous step's
+    script, then a running count of boundaries), so an account with very
+    many steps is spread over many tasks.
+    """
+    d = fill_forward(with_bucket(steps, "began_at"), ["account"], ORDER, {"_prev": F.col("script")})
+    new = F.when(F.col("_prev").isNull() | (F.col("_prev") != F.col("script")), 1).otherwise(0)
+    runs = running_sums(d, ["account"], ORDER, {"_rid": new})
     return (runs.groupBy("account", "_rid")
                 .agg(F.first("script").alias("script"),
                      F.sort_array(F.collect_list(F.struct("began_at", "entry_id", "service"))).alias("_s"),
@@ -42,12 +49,12 @@ def uptime_intervals(steps: DataFrame) -> DataFrame:
     """(account, up_at, down_at) from successful starts to the next stop."""
     runs = script_runs(steps)
     ev = runs.filter(((F.col("script") == "start") & F.col("all_ok")) | (F.col("script") == "stop"))
-    w = Window.partitionBy("account").orderBy("run_no")
-    prev = F.lag("script").over(w)
-    next_stop = F.first(F.when(F.col("script") == "stop", F.col("first_began")), ignorenulls=True).over(
-        w.rowsBetween(1, Window.unboundedFollowing))
-    opened = (ev.withColumn("_prev", prev).withColumn("down_at", next_stop)
-                .filter((F.col("script") == "start") & (F.col("_prev").isNull() | (F.col("_prev") == "stop"))))
+    order = ["first_began", "run_no"]
+    ev = with_bucket(ev, "first_began")
+    ev = fill_forward(ev, ["account"], order, {"_prev": F.col("script")})
+    ev = fill_backward(ev, ["account"], order,
+                       {"down_at": F.when(F.col("script") == "stop", F.col("first_began"))})
+    opened = ev.filter((F.col("script") == "start") & (F.col("_prev").isNull() | (F.col("_prev") == "stop")))
     return opened.select("account", F.col("last_began").alias("up_at"), "down_at")
 
 
@@ -85,16 +92,15 @@ def format_while_running(spark: SparkSession, root: str) -> DataFrame:
     """
     iv = uptime_intervals(read_table(spark, root, "service_runs"))
     runs = read_table(spark, root, "setup_answers").select("run_id", "account", "answered_at")
+    ts = iv.schema["up_at"].dataType
     events = (iv.select("account", F.col("up_at").alias("t"), F.lit(0).alias("kind"),
                         F.lit(None).cast("long").alias("run_id"), "up_at", "down_at")
                 .unionByName(runs.select("account", F.col("answered_at").alias("t"), F.lit(1).alias("kind"),
-                                         "run_id", F.lit(None).cast(iv.schema["up_at"].dataType).alias("up_at"),
-                                         F.lit(None).cast(iv.schema["down_at"].dataType).alias("down_at"))))
-    w = (Window.partitionBy("account").orderBy("t", "kind")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    asof = (events.withColumn("_iv", F.last(F.when(F.col("kind") == 0,
-                                                    F.struct("up_at", "down_at")), ignorenulls=True).over(w))
-                  .filter(F.col("kind") == 1))
+                                         "run_id", F.lit(None).cast(ts).alias("up_at"),
+                                         F.lit(None).cast(ts).alias("down_at"))))
+    asof = fill_forward(with_bucket(events, "t"), ["account"], ["t", "kind", "run_id"],
+                        {"_iv": F.when(F.col("kind") == 0, F.struct("up_at", "down_at"))}, inclusive=True)
+    asof = asof.filter(F.col("kind") == 1)
     inside = F.col("_iv").isNotNull() & (F.col("_iv.down_at").isNull() | (F.col("t") < F.col("_iv.down_at")))
     return asof.filter(inside).select("run_id", "account", F.col("t").alias("answered_at"),
                                       F.col("_iv.up_at").alias("up_at"))
@@ -132,10 +138,10 @@ def unfinished_service_runs(spark: SparkSession, root: str) -> DataFrame:
     """Steps that never returned, with the account's next step."""
     s = read_table(spark, root, "service_runs").select(
         "entry_id", "account", "script", "service", "began_at", "ended_at")
-    w = Window.partitionBy("account").orderBy("began_at", "entry_id")
-    return (s.withColumn("followed_by_entry_id", F.lead("entry_id").over(w))
-             .filter(F.col("ended_at").isNull())
-             .select("entry_id", "account", "script", "service", "began_at", "followed_by_entry_id"))
+    nxt = fill_backward(with_bucket(s, "began_at"), ["account"], ORDER,
+                        {"followed_by_entry_id": F.col("entry_id")})
+    return (nxt.filter(F.col("ended_at").isNull())
+               .select("entry_id", "account", "script", "service", "began_at", "followed_by_entry_id"))
 
 
 def failures_after_drift(spark: SparkSession, root: str) -> DataFrame:
