@@ -8,16 +8,17 @@ the round's result checkpointed (lineage stays short):
    conflicting neighbours on (degree, name) move; their edges disappear.
    Movers chosen in one round are never adjacent, and each covers all its
    remaining edges, so few accounts change.
-2. Give each mover a lab block of 25 ports (the first 16 are used): it
-   proposes the lowest block free on all of its hosts, counting the
-   clusters that stay and movers already placed; when several movers
-   sharing a host propose the same block, the smallest name wins and the
-   others propose again next round.
+2. Give each mover a lab block of 25 ports (the first 16 are used): among
+   the blocks free on all of its hosts (counting the clusters that stay and
+   movers already placed) it proposes the r-th lowest, r being its rank
+   among the unplaced movers on its busiest host; when several movers
+   sharing a host still propose the same block, the smallest name wins and
+   the others propose again next round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from confsmith.plans.hosts import (BLOCK_SIZE, LAB_PORT_BASE, N_BLOCKS, PORT_SPAN, account_hosts,
@@ -70,7 +71,16 @@ def assign_blocks(host_rows: DataFrame, movers: DataFrame) -> DataFrame:
         cands = todo.select("account").distinct().withColumn(
             "k", F.explode(F.sequence(F.lit(0), F.lit(N_BLOCKS - 1))))
         free = cands.join(blocked, ["account", "k"], "left_anti")
-        prop = free.groupBy("account").agg(F.min("k").cast("int").alias("k"))
+        # Movers sharing a host spread their proposals: each takes its r-th
+        # free block, r being its rank among the unplaced movers on its
+        # busiest host, so most of them are placed in the same round.
+        rank = (todo.withColumn("_r", F.row_number().over(Window.partitionBy("host").orderBy("account")))
+                    .groupBy("account").agg(F.max("_r").alias("_r")))
+        ordered = free.withColumn("_i", F.row_number().over(Window.partitionBy("account").orderBy("k")))
+        n_free = ordered.groupBy("account").agg(F.max("_i").alias("_n"))
+        prop = (ordered.join(rank, "account").join(n_free, "account")
+                       .filter(F.col("_i") == F.least(F.col("_r"), F.col("_n")))
+                       .select("account", F.col("k").cast("int").alias("k")))
         claims = todo.join(prop, "account")
         # On every (host, block) the smallest account name wins; a mover is
         # placed only if it wins on all of its hosts.
