@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confsmith.functions.text import lines_of
-from confsmith.operators.ordered import fill_forward, running_sums, with_bucket
+from confsmith.operators.ordered import scan, with_bucket
 from confsmith.plans.answers import classify_answers
 from confsmith.session import checkpoint_root
 from confsmith.sources.tables import read_table
@@ -84,8 +84,7 @@ def step_features(spark: SparkSession, root: str) -> DataFrame:
     sums = {"n_runs": is_a, "n_invalid": is_a * (1 - F.coalesce("a_valid", F.lit(1.0))),
             "n_messy": F.coalesce("a_messy", F.lit(0.0)), "n_files": is_f,
             **{"_" + c: F.coalesce(c, F.lit(0.0)) for c in flags}}
-    x = running_sums(ev, ["account"], order, sums, inclusive=False)
-    x = fill_forward(x, ["account"], order, {
+    x = scan(ev, ["account"], order, sums=sums, forward={
         "last_span": F.col("a_span"), "last_workers": F.col("a_workers"), "_master": F.col("a_master"),
         "_last_a": F.when(F.col("kind") == 0, F.col("_us")), "_last_f": F.when(F.col("kind") == 1, F.col("_us"))})
     first_a = ev.filter(F.col("kind") == 0).groupBy("account").agg(F.min("_us").alias("_first_us"))

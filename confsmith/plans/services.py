@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from confsmith.operators.ordered import fill_backward, fill_forward, running_sums, with_bucket
+from confsmith.operators.ordered import fill_backward, fill_forward, running_sums, scan, with_bucket
 from confsmith.plans.answers import classify_answers, latest_params
 from confsmith.sources.tables import read_table
 
@@ -50,10 +50,9 @@ def uptime_intervals(steps: DataFrame) -> DataFrame:
     runs = script_runs(steps)
     ev = runs.filter(((F.col("script") == "start") & F.col("all_ok")) | (F.col("script") == "stop"))
     order = ["first_began", "run_no"]
-    ev = with_bucket(ev, "first_began")
-    ev = fill_forward(ev, ["account"], order, {"_prev": F.col("script")})
-    ev = fill_backward(ev, ["account"], order,
-                       {"down_at": F.when(F.col("script") == "stop", F.col("first_began"))})
+    ev = scan(with_bucket(ev, "first_began"), ["account"], order,
+              forward={"_prev": F.col("script")},
+              backward={"down_at": F.when(F.col("script") == "stop", F.col("first_began"))})
     opened = ev.filter((F.col("script") == "start") & (F.col("_prev").isNull() | (F.col("_prev") == "stop")))
     return opened.select("account", F.col("last_began").alias("up_at"), "down_at")
 
