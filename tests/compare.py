@@ -9,7 +9,7 @@ import importlib
 import duckdb
 
 TABLES = ["lab_hosts", "conf_archives", "template_slots", "setup_answers", "node_files",
-          "worker_changes", "service_runs"]
+          "worker_changes", "service_runs", "documents", "conversations", "customer"]
 PLAN_MODULES = ["answers", "deployments", "hosts", "rendering", "services", "workers",
                 "templates", "approx", "models", "anomalies", "reassign"]
 
