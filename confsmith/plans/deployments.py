@@ -360,3 +360,50 @@ def near_duplicate_files(spark: SparkSession, root: str) -> DataFrame:
     items = one.select("snapshot_id", "account", F.array_distinct(lines_of("text")).alias("lines"))
     pairs = similar_pairs(items, "snapshot_id", "lines", "account", NEAR_DUPLICATE_JACCARD)
     return pairs.select(F.col("a").alias("snapshot_a"), F.col("b").alias("snapshot_b"), "similarity")
+
+
+def missing_node_files(spark: SparkSession, root: str) -> DataFrame:
+    """Expected configuration files that a node of the account has never delivered.
+
+    For every (account, node) seen in the collected files of an account with
+    a valid run: the files of the account's expected rendering with no
+    snapshot on that node.  Only files the collector reads count (paths
+    collected for some account), so template extras such as a README that is
+    never collected are not reported.  The expected side has about ten rows
+    per account, so the node-by-file grid is a join on account, not a cross
+    product.
+    """
+    nf = with_file_path(read_table(spark, root, "node_files").select("account", "node", "path"))
+    have = nf.filter(F.col("file_path").isNotNull()).select("account", "node", "file_path").distinct()
+    nodes = nf.select("account", "node").distinct()
+    collected = have.select("file_path").distinct()
+    expected = (rendered_latest(spark, root).select("account", "file_path", "run_id")
+                .join(collected, "file_path", "left_semi"))
+    grid = nodes.join(expected, "account")
+    return grid.join(have, ["account", "node", "file_path"], "left_anti").select(
+        "account", "node", "file_path", F.col("run_id").alias("latest_run_id"))
+
+
+def stale_node_files(spark: SparkSession, root: str) -> DataFrame:
+    """Current files that equal an older valid run's rendering instead of the latest one.
+
+    Texts are matched by SHA-256 digest, so the join is an equi-join on
+    (account, file_path, digest); ``matched_run_id`` is the newest older run
+    whose rendering the file equals.
+    """
+    from confsmith.plans.answers import valid_runs
+    from confsmith.plans.rendering import render_all_runs
+    cur = with_file_path(current_files(spark, root).filter(F.col("text").isNotNull()))
+    cur = cur.select("snapshot_id", "account", "node", "file_path", digest().alias("h"))
+    latest = rendered_latest(spark, root).select(
+        "account", "file_path", F.col("run_id").alias("latest_run_id"), digest().alias("latest_h"))
+    runs = valid_runs(read_table(spark, root, "setup_answers")).select("run_id", "answered_at")
+    older = (render_all_runs(spark, root).select("run_id", "account", "file_path", digest().alias("h"))
+             .join(runs, "run_id"))
+    j = (cur.join(latest, ["account", "file_path"])
+            .filter(F.col("h") != F.col("latest_h"))
+            .join(older, ["account", "file_path", "h"])
+            .filter(F.col("run_id") != F.col("latest_run_id")))
+    best = latest_per_key(j, ["snapshot_id"], ["answered_at", "run_id"])
+    return best.select("snapshot_id", "account", "node", "file_path",
+                       F.col("run_id").alias("matched_run_id"), "latest_run_id")
