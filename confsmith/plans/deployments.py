@@ -407,3 +407,17 @@ def stale_node_files(spark: SparkSession, root: str) -> DataFrame:
     best = latest_per_key(j, ["snapshot_id"], ["answered_at", "run_id"])
     return best.select("snapshot_id", "account", "node", "file_path",
                        F.col("run_id").alias("matched_run_id"), "latest_run_id")
+
+
+def drift_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Batch form of the drift alert stream: per file, its earliest snapshot
+    (by collected_at, then snapshot_id) that is unreadable or differs from the
+    expected rendering."""
+    nf = with_file_path(read_table(spark, root, "node_files").select(
+        "snapshot_id", "account", "node", "path", "collected_at", "text"))
+    expected = rendered_latest(spark, root).select("account", "file_path", F.col("text").alias("expected"))
+    bad = nf.join(expected, ["account", "file_path"]).filter(
+        F.col("text").isNull() | (F.col("text") != F.col("expected")))
+    first = bad.groupBy("account", "node", "path").agg(F.min(F.struct("collected_at", "snapshot_id")).alias("f"))
+    return first.select("account", "node", "path", F.col("f.snapshot_id").alias("alert_snapshot_id"),
+                        F.col("f.collected_at").alias("collected_at"))
