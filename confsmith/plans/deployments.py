@@ -173,7 +173,7 @@ def property_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def cross_node_inconsistency(spark: SparkSession, root: str) -> DataFrame:
     """Files whose current copies differ between nodes of one account.
 
-    The reference variant is the most frequent text (ties: smallest text).
+    The baseline variant is the most frequent text (ties: smallest text).
     Variants are grouped by digest; only one text per variant is kept for
     the tie-break.
     """

@@ -9,7 +9,6 @@ valid run keep their stored rows.  A second merge finds nothing to change.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from confsmith.operators.render import render_runs

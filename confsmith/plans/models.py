@@ -90,8 +90,13 @@ def step_features(spark: SparkSession, root: str) -> DataFrame:
     first_a = ev.filter(F.col("kind") == 0).groupBy("account").agg(F.min("_us").alias("_first_us"))
     steps = x.filter(F.col("kind") == 2).join(first_a, "account", "left").withColumn(
         "_first_a", F.when(F.col("_first_us") < F.col("_us"), F.col("_first_us")))
-    hours = lambda c: (F.col("_us") - F.col(c)) / 3.6e9
-    share = lambda c: F.when(F.col("n_files") > 0, F.col(c) / F.col("n_files"))
+
+    def hours(c: str):
+        return (F.col("_us") - F.col(c)) / 3.6e9
+
+    def share(c: str):
+        return F.when(F.col("n_files") > 0, F.col(c) / F.col("n_files"))
+
     return steps.select(
         "entry_id", "account", "label", "n_runs", "n_invalid",
         F.when(F.col("n_runs") > 0, F.col("n_invalid") / F.col("n_runs")).alias("share_invalid"),

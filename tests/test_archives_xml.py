@@ -73,6 +73,7 @@ def test_inspect_xml():
     assert ok == {"reason": None, "props": [{"name": "a", "value": "1"}, {"name": "b", "value": None}]}
     assert inspect_xml(None)["reason"] == "null"
     assert inspect_xml("")["reason"] == "empty"
+    # Made-up bad documents; the last one names an external entity, which must never be fetched.
     for bad in ["<a><b></a>", "<a/><b/>", "<a>\x01</a>", "text only",
                 "<!DOCTYPE a [<!ENTITY e SYSTEM 'file:///etc/passwd'>]><a>&e;</a>"]:
         assert inspect_xml(bad)["reason"] == "malformed", bad
