@@ -230,13 +230,12 @@ def attempts_to_valid_setup(spark: SparkSession, root: str) -> DataFrame:
                         .cast("long").alias("seconds_to_valid")))
 
 
-def account_param_history(spark: SparkSession, root: str) -> DataFrame:
-    """Versions of each account's parameters with validity intervals.
+def param_history(v: DataFrame) -> DataFrame:
+    """Versions of each account's parameters from its valid runs ``v``.
 
     Consecutive valid runs with equal parameters form one version; a
     version starts where the parameters differ from the previous valid run.
     """
-    v = valid_runs(read_table(spark, root, "setup_answers"))
     params = F.struct("template_set", "master", "second", "workers", "port_first", "port_last")
     order = ["answered_at", "run_id"]
     d = fill_forward(with_bucket(v.withColumn("_p", params), "answered_at"), ["account"], order,
@@ -260,3 +259,8 @@ def account_param_history(spark: SparkSession, root: str) -> DataFrame:
                       F.col("_f._p.port_first").alias("port_first"),
                       F.col("_f._p.port_last").alias("port_last"),
                       "n_runs", F.col("valid_to").isNull().alias("is_current"))
+
+
+def account_param_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned history of each account's cluster parameters with validity intervals."""
+    return param_history(valid_runs(read_table(spark, root, "setup_answers")))

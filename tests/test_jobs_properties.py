@@ -128,3 +128,35 @@ def test_failure_model_scores_held_out_steps(spark, root):
 def test_anomaly_scores_rank_every_current_file(spark, root):
     df = anomalies.config_anomaly_model(spark, root)
     assert df.filter(F.col("score_rank") == 1).count() == df.select("file_path").distinct().count()
+
+
+def _halves(spark, df, col):
+    lo, hi = df.agg(F.min(F.unix_micros(F.col(col).cast("timestamp"))),
+                    F.max(F.unix_micros(F.col(col).cast("timestamp")))).first()
+    mid = (lo + hi) // 2
+    t = F.unix_micros(F.col(col).cast("timestamp"))
+    return df.filter(t <= mid), df.filter(t > mid)
+
+
+def test_latest_snapshots_merge_matches_batch(spark, root):
+    from confsmith.plans.deployments import latest_file_snapshots
+    from confsmith.sources.tables import read_table
+    store = tempfile.mkdtemp(prefix="confsmith-latest-")
+    first, second = _halves(spark, read_table(spark, root, "node_files"), "loaded_at")
+    incremental.merge_latest_snapshots(spark, first, store)
+    merged = sorted(map(tuple, incremental.merge_latest_snapshots(spark, second, store).collect()))
+    again = sorted(map(tuple, incremental.merge_latest_snapshots(spark, second, store).collect()))
+    want = sorted(map(tuple, latest_file_snapshots(spark, root).collect()))
+    assert merged == want
+    assert again == want
+
+
+def test_param_history_merge_matches_batch(spark, root):
+    from confsmith.plans.answers import account_param_history
+    from confsmith.sources.tables import read_table
+    store = tempfile.mkdtemp(prefix="confsmith-history-")
+    first, second = _halves(spark, read_table(spark, root, "setup_answers"), "received_at")
+    incremental.merge_param_history(spark, first, store)
+    merged = incremental.merge_param_history(spark, second, store)
+    want = account_param_history(spark, root)
+    assert sorted(map(tuple, merged.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
