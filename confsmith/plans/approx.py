@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from confsmith.operators.joins import join_small
@@ -46,14 +46,23 @@ def approx_top_worker_hosts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frequent_values(df: DataFrame, col: str, share: float, support: float) -> DataFrame:
-    """Values of ``col`` making up at least ``share`` of all rows, with exact counts."""
+    """Values of ``col`` making up at least ``share`` of all rows, with exact counts.
+
+    Pass 1 (``freqItems``) proposes candidates from per-partition summaries;
+    pass 2 counts the candidates and, in the same aggregation, all other
+    rows under one NULL key, which gives the total without another scan.
+    """
     cands = df.freqItems([col], support=support).first()[0] or []
     spark = df.sparkSession
-    cand_df = spark.createDataFrame([(c,) for c in cands if c is not None], f"{col} string")
-    total = df.count()
-    hits = join_small(df.select(col), cand_df, [col])
-    counts = hits.groupBy(col).agg(F.count(F.lit(1)).alias("approx_count"))
-    return counts.filter(F.col("approx_count") >= F.lit(share * total))
+    cand_df = spark.createDataFrame([(c, True) for c in cands if c is not None], f"{col} string, _cand boolean")
+    marked = join_small(df.select(col), cand_df, [col], how="left")
+    key = F.when(F.col("_cand"), F.col(col))
+    counts = marked.groupBy(key.alias(col)).agg(F.count(F.lit(1)).alias("approx_count"))
+    # One row per candidate plus one: the window sees at most 1/support + 1 rows.
+    total = F.sum("approx_count").over(Window.partitionBy())
+    return (counts.withColumn("_total", total)
+                  .filter(F.col(col).isNotNull() & (F.col("approx_count") >= F.lit(share) * F.col("_total")))
+                  .drop("_total"))
 
 
 def approx_frequent_lines(spark: SparkSession, root: str) -> DataFrame:

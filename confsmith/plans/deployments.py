@@ -27,9 +27,11 @@ from confsmith.plans.rendering import rendered_latest
 from confsmith.sources.tables import read_table
 
 FILE_KEY = ["account", "node", "path"]
-# An endpoint: a run of ASCII letters, digits, '.' and '-', a colon and one
-# to five digits that are not followed by another digit.
-ENDPOINT_PATTERN = r"([A-Za-z0-9.-]+):([0-9]{1,5})(?![0-9])"
+# An endpoint: a maximal run of ASCII letters, digits, '.' and '-' (not
+# preceded by another such character), a colon and one to five digits not
+# followed by another digit.  The lookbehind and possessive quantifiers keep
+# the scan linear in the line length.
+ENDPOINT_PATTERN = r"(?<![A-Za-z0-9.-])[A-Za-z0-9.-]++:[0-9]{1,5}+(?![0-9])"
 LONG_LINE_CHARS = 1000
 HEAD_CHARS = 80
 
@@ -197,14 +199,14 @@ def cross_node_inconsistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def endpoint_rows(cur: DataFrame) -> DataFrame:
-    rows = line_rows(cur)
-    hosts = F.regexp_extract_all("line", F.lit(ENDPOINT_PATTERN), 1)
-    ports = F.regexp_extract_all("line", F.lit(ENDPOINT_PATTERN), 2)
-    e = rows.withColumn("_e", F.arrays_zip(hosts.alias("host"), ports.alias("port")))
+    """(line_no, pos, host, port) of every endpoint, one regex pass per line."""
+    rows = line_rows(cur).filter(F.instr("line", ":") > 0)
     keep = [c for c in cur.columns if c != "text"]
-    return (e.select(*keep, "line_no", F.posexplode("_e").alias("pos", "_m"))
-             .select(*keep, "line_no", F.col("pos").cast("int").alias("pos"),
-                     F.col("_m.host").alias("host"), F.col("_m.port").cast("int").alias("port")))
+    found = rows.select(*keep, "line_no", F.posexplode(
+        F.regexp_extract_all("line", F.lit(ENDPOINT_PATTERN), 0)).alias("pos", "_m"))
+    return found.select(*keep, "line_no", F.col("pos").cast("int").alias("pos"),
+                        F.substring_index("_m", ":", 1).alias("host"),
+                        F.substring_index("_m", ":", -1).cast("int").alias("port"))
 
 
 def deployed_endpoints(spark: SparkSession, root: str) -> DataFrame:

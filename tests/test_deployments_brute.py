@@ -65,7 +65,7 @@ def test_deployed_endpoints(spark, data_root, scale):
         if r["text"] is None:
             continue
         for n, line in enumerate(brute.lines(r["text"]), start=1):
-            for pos, m in enumerate(re.finditer(r"([A-Za-z0-9.-]+):([0-9]{1,5})(?![0-9])", line)):
+            for pos, m in enumerate(re.finditer(r"(?<![A-Za-z0-9.-])([A-Za-z0-9.-]+):([0-9]{1,5})(?![0-9])", line)):
                 want.append((r["snapshot_id"], n, pos, m.group(1), int(m.group(2))))
     got = [tuple(x) for x in deployments.deployed_endpoints(spark, root).collect()]
     assert norm_rows(got) == norm_rows(want)
@@ -80,7 +80,7 @@ def test_endpoint_mismatch(spark, data_root):
         if r["text"] is None or p is None:
             continue
         for n, line in enumerate(brute.lines(r["text"]), start=1):
-            for pos, m in enumerate(re.finditer(r"([A-Za-z0-9.-]+):([0-9]{1,5})(?![0-9])", line)):
+            for pos, m in enumerate(re.finditer(r"(?<![A-Za-z0-9.-])([A-Za-z0-9.-]+):([0-9]{1,5})(?![0-9])", line)):
                 host, port = m.group(1), int(m.group(2))
                 if not p["port_first"] <= port <= p["port_first"] + 15:
                     want.append((r["snapshot_id"], n, pos, host, port, "port_outside"))
