@@ -22,7 +22,7 @@ from confsmith.operators.latest import latest_per_key
 from confsmith.operators.ordered import fill_forward, with_bucket
 from confsmith.operators.patch import with_patched
 from confsmith.operators.render import slot_catalog, slot_repl
-from confsmith.plans.answers import latest_params, latest_valid_runs
+from confsmith.plans.answers import latest_valid_runs
 from confsmith.plans.rendering import rendered_latest
 from confsmith.sources.tables import read_table
 
@@ -218,7 +218,7 @@ def deployed_endpoints(spark: SparkSession, root: str) -> DataFrame:
 def endpoint_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Endpoints outside the account's port block or naming a non-cluster host."""
     cur = current_files(spark, root).select("snapshot_id", "account", "text")
-    params = latest_params(read_table(spark, root, "setup_answers")).select(
+    params = latest_valid_runs(read_table(spark, root, "setup_answers")).select(
         "account", "master", "second", "port_first")
     e = endpoint_rows(cur).join(params, "account")
     host = F.lower("host")
@@ -338,7 +338,7 @@ def worker_list_drift(spark: SparkSession, root: str) -> DataFrame:
     """Deployed Hadoop workers files against the latest valid worker list."""
     cur = current_files(spark, root).filter(
         F.col("path").endswith("/hadoopConf/workers") & F.col("text").isNotNull())
-    params = latest_params(read_table(spark, root, "setup_answers")).select("account", "workers")
+    params = latest_valid_runs(read_table(spark, root, "setup_answers")).select("account", "workers")
     j = cur.join(params, "account")
     deployed = F.filter(F.transform(lines_of("text"), lambda l: F.lower(F.regexp_replace(
         l, r"^[ \t\r]+|[ \t\r]+\z", ""))), lambda h: h != "")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from confsmith.operators.components import connected_components
 from confsmith.operators.joins import join_small
-from confsmith.plans.answers import latest_params, valid_runs
+from confsmith.plans.answers import latest_valid_runs, valid_runs
 from confsmith.sources.tables import read_table
 
 PORT_SPAN = 16  # ports per cluster: port_first .. port_first + 15
@@ -32,7 +32,7 @@ def role_rows(runs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def current_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return latest_params(read_table(spark, root, "setup_answers")).select(
+    return latest_valid_runs(read_table(spark, root, "setup_answers")).select(
         "account", "master", "second", "workers", "port_first")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from confsmith.operators.ordered import fill_backward, fill_forward, running_sums, scan, with_bucket
-from confsmith.plans.answers import classify_answers, latest_params
+from confsmith.plans.answers import classify_answers, latest_valid_runs
 from confsmith.sources.tables import read_table
 
 START_ORDER = ["dfs", "yarn", "spark"]
@@ -76,7 +76,7 @@ def cluster_uptime_intervals(spark: SparkSession, root: str) -> DataFrame:
 def stale_running_config(spark: SparkSession, root: str) -> DataFrame:
     """Clusters still up on configuration older than the latest valid answers."""
     open_iv = uptime_intervals(read_table(spark, root, "service_runs")).filter(F.col("down_at").isNull())
-    latest = latest_params(read_table(spark, root, "setup_answers")).select(
+    latest = latest_valid_runs(read_table(spark, root, "setup_answers")).select(
         "account", F.col("run_id").alias("latest_run_id"), "answered_at")
     return (open_iv.join(latest, "account").filter(F.col("answered_at") > F.col("up_at"))
                    .select("account", "up_at", "latest_run_id", "answered_at"))
