@@ -160,3 +160,28 @@ def test_param_history_merge_matches_batch(spark, root):
     merged = incremental.merge_param_history(spark, second, store)
     want = account_param_history(spark, root)
     assert sorted(map(tuple, merged.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_join_small_falls_back_to_salted_join(spark):
+    from confsmith.operators.joins import join_small
+    big = spark.range(2000).select((F.col("id") % 3).cast("string").alias("k"), F.col("id"))
+    small = spark.createDataFrame([("0", "a"), ("1", "b"), ("1", "c")], "k string, v string")
+    broadcast = sorted(map(tuple, join_small(big, small, ["k"]).collect()))
+    salted = sorted(map(tuple, join_small(big, small, ["k"], max_rows=0, salt_buckets=7).collect()))
+    left = sorted(map(tuple, join_small(big, small, ["k"], how="left", max_rows=0).collect()), key=repr)
+    matches = {0: 1, 1: 2, 2: 0}
+    assert broadcast == salted and len(salted) == sum(matches[i % 3] for i in range(2000))
+    assert len(left) == len(salted) + sum(1 for i in range(2000) if i % 3 == 2)
+
+
+def test_setup_job_rerun_gives_same_output(spark, root):
+    out = tempfile.mkdtemp(prefix="confsmith-setup-")
+    incremental.run_setup_job(spark, root, out)
+    first = sorted(map(tuple, incremental.read_rendered(spark, f"{out}/accounts").collect()))
+    incremental.run_setup_job(spark, root, out)
+    second = sorted(map(tuple, incremental.read_rendered(spark, f"{out}/accounts").collect()))
+    assert first == second == sorted(map(tuple, rendering.configure_clusters(spark, root).collect()))
+    from confsmith.plans.answers import reject_setup_answers
+    assert spark.read.parquet(f"{out}/quarantine").count() == reject_setup_answers(spark, root).count()
+    assert [r.archive for r in spark.read.parquet(f"{out}/broken_archives").collect()] == \
+        [r.archive for r in rendering.broken_archive_report(spark, root).collect()]
