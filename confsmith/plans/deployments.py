@@ -423,3 +423,24 @@ def drift_alerts(spark: SparkSession, root: str) -> DataFrame:
     first = bad.groupBy("account", "node", "path").agg(F.min(F.struct("collected_at", "snapshot_id")).alias("f"))
     return first.select("account", "node", "path", F.col("f.snapshot_id").alias("alert_snapshot_id"),
                         F.col("f.collected_at").alias("collected_at"))
+
+
+def hand_edited_ports(spark: SparkSession, root: str) -> DataFrame:
+    """Endpoints edited by hand: the port differs from the one the expected
+    rendering writes at the same line and position; ``inside_block`` tells
+    whether the edited port still lies in the account's sixteen ports.
+
+    Deployed and expected endpoints are both extracted with the same rule and
+    matched on (account, file_path, line_no, pos): an equi-join, no pairing
+    of every endpoint with every other.
+    """
+    cur = with_file_path(current_files(spark, root).filter(F.col("text").isNotNull()))
+    deployed = endpoint_rows(cur.select("snapshot_id", "account", "node", "file_path", "text"))
+    expected = endpoint_rows(rendered_latest(spark, root).select("account", "file_path", "text")).select(
+        "account", "file_path", "line_no", "pos", F.col("port").alias("expected_port"))
+    block = latest_valid_runs(read_table(spark, root, "setup_answers")).select("account", "port_first")
+    j = deployed.join(expected, ["account", "file_path", "line_no", "pos"]).join(block, "account")
+    inside = (F.col("port") >= F.col("port_first")) & (F.col("port") <= F.col("port_first") + 15)
+    return (j.filter(F.col("port") != F.col("expected_port"))
+             .select("snapshot_id", "account", "node", "file_path", "line_no", "pos", "host", "port",
+                     "expected_port", inside.alias("inside_block")))

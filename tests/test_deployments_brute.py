@@ -140,3 +140,30 @@ def test_spark_worker_files(spark, data_root, scale):
         want.append((p["run_id"], p["account"], "".join(x + "\n" for x in kept + p["workers"])))
     got = [tuple(r) for r in rendering.spark_worker_files(spark, root).collect()]
     assert norm_rows(got) == norm_rows(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_hand_edited_ports(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    pat = re.compile(r"(?<![A-Za-z0-9.-])([A-Za-z0-9.-]+):([0-9]{1,5})(?![0-9])")
+
+    def endpoints(text):
+        return {(n, pos): (m.group(1), int(m.group(2)))
+                for n, line in enumerate(brute.lines(text), start=1)
+                for pos, m in enumerate(pat.finditer(line))}
+
+    exp = expected_texts(root)
+    latest = brute.latest_valid(root)
+    want = []
+    for r in current(root):
+        fp = file_path(r)
+        if r["text"] is None or (r["account"], fp) not in exp:
+            continue
+        e = endpoints(exp[(r["account"], fp)])
+        pf = latest[r["account"]]["port_first"]
+        for (n, pos), (host, port) in endpoints(r["text"]).items():
+            if (n, pos) in e and port != e[(n, pos)][1]:
+                want.append((r["snapshot_id"], r["account"], r["node"], fp, n, pos, host, port, e[(n, pos)][1],
+                             pf <= port <= pf + 15))
+    got = [tuple(x) for x in deployments.hand_edited_ports(spark, root).collect()]
+    assert norm_rows(got) == norm_rows(want)
