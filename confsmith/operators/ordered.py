@@ -21,13 +21,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from confsmith.functions.time import epoch_us
+
 DAY_US = 24 * 3600 * 1_000_000
 B = "_bkt"
 
 
 def with_bucket(df: DataFrame, time_col: str, width_us: int = DAY_US) -> DataFrame:
     """Add the time bucket column used by the scans below."""
-    return df.withColumn(B, F.floor(F.unix_micros(F.col(time_col).cast("timestamp")) / F.lit(width_us)))
+    return df.withColumn(B, F.floor(epoch_us(F.col(time_col)) / F.lit(width_us)))
 
 
 def _in_bucket(key: list[str], order: list[str]) -> Window:

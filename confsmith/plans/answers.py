@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from confsmith.functions.text import norm_host, split_fields, trim_ws
+from confsmith.functions.time import epoch_us
 from confsmith.operators.latest import latest_per_key
 from confsmith.operators.ordered import fill_backward, fill_forward, running_sums, with_bucket
 from confsmith.sources.tables import read_table
@@ -113,13 +114,13 @@ def late_answer_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """
     a = read_table(spark, root, "setup_answers").select(
         "run_id", "account", "answered_at", "received_at")
-    a = with_bucket(a.withColumn("_ans_us", F.unix_micros(F.col("answered_at").cast("timestamp"))), "answered_at")
+    a = with_bucket(a.withColumn("_ans_us", epoch_us(F.col("answered_at"))), "answered_at")
     within = (Window.partitionBy("account", "_bkt").orderBy("_ans_us")
               .rangeBetween(1, Window.unboundedFollowing))
     per_day = a.groupBy("account", "_bkt").agg(F.min("received_at").alias("_day_min"))
     later_days = per_day.select("account", "_bkt", F.min("_day_min").over(
         Window.partitionBy("account").orderBy("_bkt").rowsBetween(1, Window.unboundedFollowing)).alias("_carry"))
-    delay_us = F.unix_micros(F.col("received_at").cast("timestamp")) - F.col("_ans_us")
+    delay_us = epoch_us(F.col("received_at")) - F.col("_ans_us")
     j = (a.withColumn("_min_in", F.min("received_at").over(within))
           .filter(delay_us > 24 * 3600 * 1_000_000)
           .join(later_days, ["account", "_bkt"]))
@@ -142,8 +143,8 @@ def template_set_usage(spark: SparkSession, root: str) -> DataFrame:
 def daily_setup_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar day of answered_at: runs, valid runs, accounts, late runs."""
     c = classify_answers(read_table(spark, root, "setup_answers"))
-    late = (F.unix_micros(F.col("received_at").cast("timestamp"))
-            - F.unix_micros(F.col("answered_at").cast("timestamp"))) > 24 * 3600 * 1_000_000
+    late = (epoch_us(F.col("received_at"))
+            - epoch_us(F.col("answered_at"))) > 24 * 3600 * 1_000_000
     return (c.groupBy(F.to_date("answered_at").alias("day"))
              .agg(F.count(F.lit(1)).alias("n_runs"),
                   F.sum(F.col("valid").cast("long")).alias("n_valid"),
@@ -194,8 +195,8 @@ def setup_retry_sessions(spark: SparkSession, root: str) -> DataFrame:
         "run_id", "account", "answered_at", "valid")
     order = ["answered_at", "run_id"]
     d = fill_forward(with_bucket(c, "answered_at"), ["account"], order, {"_prev": F.col("answered_at")})
-    gap = (F.unix_micros(F.col("answered_at").cast("timestamp"))
-           - F.unix_micros(F.col("_prev").cast("timestamp")))
+    gap = (epoch_us(F.col("answered_at"))
+           - epoch_us(F.col("_prev")))
     new = F.when(F.col("_prev").isNull() | (gap > 30 * 60 * 1_000_000), 1).otherwise(0)
     sess = running_sums(d, ["account"], order, {"_sid": new})
     return (sess.groupBy("account", "_sid")
@@ -225,8 +226,8 @@ def attempts_to_valid_setup(spark: SparkSession, root: str) -> DataFrame:
                .select("account",
                        F.col("_fv.run_id").alias("first_valid_run_id"),
                        "n_failed_before",
-                       F.floor((F.unix_micros(F.col("_fv.answered_at").cast("timestamp"))
-                                - F.unix_micros(F.col("_first_at").cast("timestamp"))) / 1_000_000)
+                       F.floor((epoch_us(F.col("_fv.answered_at"))
+                                - epoch_us(F.col("_first_at"))) / 1_000_000)
                         .cast("long").alias("seconds_to_valid")))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confsmith.functions.text import lines_of
+from confsmith.functions.time import epoch_us
 from confsmith.operators.ordered import scan, with_bucket
 from confsmith.plans.answers import classify_answers
 from confsmith.session import checkpoint_root
@@ -74,7 +75,7 @@ def step_features(spark: SparkSession, root: str) -> DataFrame:
     merged event stream (steps sort before history rows of the same
     instant, so only strictly earlier history counts).
     """
-    ev = _events(spark, root).withColumn("_us", F.unix_micros(F.col("t").cast("timestamp"))) \
+    ev = _events(spark, root).withColumn("_us", epoch_us(F.col("t"))) \
                              .withColumn("_kd", -F.col("kind"))
     ev = with_bucket(ev, "t")
     order = ["_us", "_kd"]

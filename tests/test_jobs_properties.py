@@ -185,3 +185,16 @@ def test_setup_job_rerun_gives_same_output(spark, root):
     assert spark.read.parquet(f"{out}/quarantine").count() == reject_setup_answers(spark, root).count()
     assert [r.archive for r in spark.read.parquet(f"{out}/broken_archives").collect()] == \
         [r.archive for r in rendering.broken_archive_report(spark, root).collect()]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, root):
+    from confsmith.plans import answers
+    jobs = [answers.late_answer_arrivals, answers.daily_setup_activity, answers.setup_retry_sessions,
+            answers.attempts_to_valid_setup, answers.template_set_usage, services.cluster_uptime_intervals]
+    before = [sorted(map(tuple, j(spark, root).collect()), key=repr) for j in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+    try:
+        after = [sorted(map(tuple, j(spark, root).collect()), key=repr) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
