@@ -199,6 +199,9 @@ def final_drift_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 # Cluster up/down state
 # --------------------------------------------------------------------------
 
+STEP_STORE_SCHEMA = T.StructType(list(SERVICE_RUNS.fields) + [
+    T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+
 STATE_SCHEMA = T.StructType([
     T.StructField("account", T.StringType()),
     T.StructField("is_up", T.BooleanType()),
@@ -218,21 +221,33 @@ def account_state(steps: DataFrame) -> DataFrame:
                     F.coalesce("_open", "_last_down").alias("since"))
 
 
+STEP_BUCKETS = 16
+
+
 def start_service_state_stream(steps: DataFrame, out_dir: str, checkpoint_dir: str,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, buckets: int = STEP_BUCKETS) -> StreamingQuery:
     """Recompute the state of the accounts touched by each micro-batch.
 
-    Steps are stored per batch (idempotently); the touched accounts' full
-    step history is re-read with a semi-join and their state rewritten, so
-    steps arriving out of order are always placed correctly.
+    Steps are stored per batch (idempotently) and partitioned by a hash
+    bucket of the account; each batch re-reads only the buckets of the
+    accounts it touches (partition pruning), takes their full step history
+    with a semi-join and rewrites their state, so steps arriving out of
+    order are always placed correctly.  ``buckets`` trades pruning against
+    file count: with small batches over a large history use more.
     """
     spark = steps.sparkSession
+    bucket = F.pmod(F.xxhash64("account"), F.lit(buckets)).cast("int")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/steps", batch_id)
+        (batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket")
+              .parquet(f"{out_dir}/steps/batch_id={batch_id}"))
         touched = batch.select("account").distinct()
-        history = (read_batches(spark, f"{out_dir}/steps", SERVICE_RUNS).drop("batch_id")
-                   .join(touched, "account", "left_semi").dropDuplicates(["entry_id"]))
+        hit = [r[0] for r in touched.select(bucket.alias("b")).distinct().collect()]
+        if not hit:
+            return
+        stored = spark.read.schema(STEP_STORE_SCHEMA).parquet(f"{out_dir}/steps")
+        history = (stored.filter(F.col("bucket").isin(hit)).drop("batch_id", "bucket")
+                         .join(touched, "account", "left_semi").dropDuplicates(["entry_id"]))
         write_batch(account_state(history), f"{out_dir}/state", batch_id)
 
     return _start(steps, "service_state_stream", checkpoint_dir, process, mode="append",
