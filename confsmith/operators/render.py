@@ -109,14 +109,15 @@ def render_compiled(segments: Column, tail: Column, value: Callable[[Column], Co
                        lambda r: F.struct(F.concat(r["text"], tail).alias("text"), r["n_applied"].alias("n_applied")))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str) -> DataFrame:
     """Spread a small input over the cluster's cores before a CPU-heavy fan-out.
 
-    Inputs that already have at least one partition per core are left as
-    they are (no shuffle).
+    Hash partitioning on a unique ``key`` keeps the placement deterministic,
+    so a retried task sees the same rows.  Inputs that already have at
+    least one partition per core are left as they are (no shuffle).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
 
 
 def binding_value(s: Column, bindings: dict[str, Column]) -> Column:
@@ -162,7 +163,7 @@ def render_runs(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     workers file loses its last five lines and gets the worker list.
     """
     r = spread(runs.select("run_id", "account", "home_dir", "template_set", "master", "second",
-                           "workers", "port_first"))
+                           "workers", "port_first"), "run_id")
     joined = join_small(r, catalog.drop("text", "slots", "slot_lines"), ["template_set"])
     patched = joined.withColumn("_p", render_compiled(F.col("segments"), F.col("tail"), slot_value))
     workers_text = lines_to_text("workers")
