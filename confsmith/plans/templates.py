@@ -29,3 +29,23 @@ def version_diff(files: DataFrame, old: str, new: str) -> DataFrame:
 def template_version_diff(spark: SparkSession, root: str) -> DataFrame:
     """Line-level differences between template sets v1 and v2."""
     return version_diff(template_files(read_table(spark, root, "conf_archives")), "v1", "v2")
+
+
+def template_slot_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Slots that cannot apply to their template: the template file is missing
+    from the set's readable archives, the line does not exist, or the line
+    does not contain the pattern.  Found before any rendering runs.
+
+    ``problem`` is 'no_file', 'no_line' or 'no_pattern'.
+    """
+    files = template_files(read_table(spark, root, "conf_archives")).select(
+        "template_set", "file_path", lines_of("text").alias("lines"))
+    slots = (read_table(spark, root, "template_slots").dropDuplicates(["template_set", "seq"])
+             .select("template_set", "file_path", "seq", "line_no", "pattern"))
+    j = slots.join(files, ["template_set", "file_path"], "left")
+    line = F.try_element_at(F.col("lines"), F.col("line_no"))
+    problem = (F.when(F.col("lines").isNull(), F.lit("no_file"))
+                .when((F.col("line_no") < 1) | line.isNull(), F.lit("no_line"))
+                .when(F.instr(line, F.col("pattern")) == 0, F.lit("no_pattern")))
+    return (j.withColumn("problem", problem).filter(F.col("problem").isNotNull())
+             .select("template_set", "file_path", "seq", "line_no", "pattern", "problem"))

@@ -33,3 +33,24 @@ def latest_batch_rows(df: DataFrame, key: list[str]) -> DataFrame:
     w = Window.partitionBy(*key)
     return (df.withColumn("_last", F.max("batch_id").over(w))
               .filter(F.col("batch_id") == F.col("_last")).drop("_last", "batch_id"))
+
+
+def compact_batches(spark: SparkSession, path: str, schema, key: list[str], out_path: str,
+                    whole_batch: bool = False) -> DataFrame:
+    """Fold the batch folders under ``path`` into one table at ``out_path``.
+
+    Keeps, per key, the rows of the greatest batch id (``whole_batch``: all
+    rows of a key's last batch, as :func:`latest_batch_rows` does; otherwise
+    one row per key).  The result is written to a new location with the last
+    folded batch id in a ``batch_id`` column, so readers can union it with
+    the batch folders written after it; nothing is deleted.
+    """
+    rows = read_batches(spark, path, schema)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    w = Window.partitionBy(*key)
+    kept = (rows.withColumn("_last", F.max("batch_id").over(w))
+                .filter(F.col("batch_id") == F.col("_last")).drop("_last"))
+    if not whole_batch:
+        kept = kept.dropDuplicates(key)
+    kept.withColumn("batch_id", F.lit(last).cast("long")).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -167,3 +167,26 @@ def test_hand_edited_ports(spark, data_root, scale):
                              pf <= port <= pf + 15))
     got = [tuple(x) for x in deployments.hand_edited_ports(spark, root).collect()]
     assert norm_rows(got) == norm_rows(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_template_slot_coverage(spark, data_root, scale):
+    from confsmith.plans.templates import template_slot_coverage
+    root = os.path.join(data_root, scale)
+    tpls = brute.templates(root)
+    want = []
+    for s in {(s["template_set"], s["seq"]): s for s in brute.rows(root, "template_slots")}.values():
+        text = tpls.get(s["template_set"], {}).get(s["file_path"])
+        if text is None:
+            problem = "no_file"
+        else:
+            ls = brute.lines(text)
+            if not 1 <= s["line_no"] <= len(ls):
+                problem = "no_line"
+            elif s["pattern"] not in ls[s["line_no"] - 1]:
+                problem = "no_pattern"
+            else:
+                continue
+        want.append((s["template_set"], s["file_path"], s["seq"], s["line_no"], s["pattern"], problem))
+    got = [tuple(r) for r in template_slot_coverage(spark, root).collect()]
+    assert norm_rows(got) == norm_rows(want)

@@ -90,3 +90,17 @@ def test_replayed_batch_overwrites_its_folder(spark):
     write_batch(df, folder, 3)
     write_batch(df, folder, 3)  # the same batch replayed after a restart
     assert read_batches(spark, folder, df.schema).count() == 1
+
+
+def test_compacted_batches_read_like_the_folders(spark):
+    from confsmith.streaming.sink import compact_batches, latest_batch_rows, read_batches, write_batch
+    folder = tempfile.mkdtemp(prefix="confsmith-compact-")
+    schema = "k string, v int"
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), folder, 0)
+    write_batch(spark.createDataFrame([("a", 2)], schema), folder, 1)
+    st = spark.createDataFrame([], schema).schema
+    out = os.path.join(tempfile.mkdtemp(prefix="confsmith-compacted-"), "t")
+    compacted = compact_batches(spark, folder, st, ["k"], out)
+    want = sorted(map(tuple, latest_batch_rows(read_batches(spark, folder, st), ["k"]).collect()))
+    assert sorted(map(tuple, compacted.drop("batch_id").collect())) == want
+    assert {r[0] for r in compacted.select("batch_id").distinct().collect()} == {1}
