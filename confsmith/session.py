@@ -9,9 +9,16 @@ from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Runtime re-planning: coalesce small shuffle partitions, split skewed join
+    # partitions, and aim for ~128 MB per shuffle partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Scan splits of 128 MB keep a task's input and its exploded lines in memory.
+    "spark.sql.files.maxPartitionBytes": "128m",
+    # Keep Arrow batches small: rows can hold whole files or archives.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
