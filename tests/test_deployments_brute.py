@@ -190,3 +190,31 @@ def test_template_slot_coverage(spark, data_root, scale):
         want.append((s["template_set"], s["file_path"], s["seq"], s["line_no"], s["pattern"], problem))
     got = [tuple(r) for r in template_slot_coverage(spark, root).collect()]
     assert norm_rows(got) == norm_rows(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_failures_after_drift(spark, data_root, scale):
+    from confsmith.plans.services import failures_after_drift
+    root = os.path.join(data_root, scale)
+    exp = expected_texts(root)
+    drift = {}
+    for r in current(root):
+        key = (r["account"], file_path(r))
+        if key in exp:
+            bad = r["text"] is None or r["text"] != exp[key]
+            drift[r["account"]] = drift.get(r["account"], False) or bad
+    steps = collections.defaultdict(lambda: [0, 0])
+    for s in brute.rows(root, "service_runs"):
+        if s["script"] == "start":
+            steps[s["account"]][0] += 1
+            steps[s["account"]][1] += int(s["exit_code"] is not None and s["exit_code"] != 0)
+    groups = collections.defaultdict(lambda: [0, 0, 0])
+    for acc, has in drift.items():
+        if acc in steps:
+            g = groups[has]
+            g[0] += 1
+            g[1] += steps[acc][0]
+            g[2] += steps[acc][1]
+    want = [(h, a, n, f, f / n) for h, (a, n, f) in groups.items()]
+    got = [tuple(r) for r in failures_after_drift(spark, root).collect()]
+    assert norm_rows(got) == norm_rows(want)
