@@ -28,7 +28,7 @@ from confsmith.session import checkpoint_root
 
 MIN_WORDS = 50
 SHARE = 0.75
-STEPS = 6
+STEPS = 3
 MIN_TEXTS = 100
 #: Robust distance (in standard deviations) beyond which a text is rejected.
 MAX_DISTANCE = 6.5
@@ -90,14 +90,19 @@ def _features() -> list[Column]:
 
 
 def _squared_distance(x: list[Column]) -> Column:
-    away = [x[i] - F.col("centre")[i] for i in range(SIZE)]
-    return sum((away[i] * away[j] * F.col("precision")[i * SIZE + j] for i in range(SIZE) for j in range(SIZE)), F.lit(0.0))
+    """Mahalanobis distance from ``centre``, squared."""
+    def total(away: Column) -> Column:
+        terms = F.transform("precision", lambda p, i: p * away[F.floor(i / SIZE).cast("int")] * away[i % SIZE])
+        return F.aggregate(terms, F.lit(0.0), lambda done, term: done + term)
+
+    # The differences sit in an array of one element, so that they are computed once.
+    return F.transform(F.array(F.zip_with(F.array(*x), "centre", lambda a, b: a - b)), total)[0]
 
 
 def _bins(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     """Sums of the vectors by group and distance; at most a few hundred rows a group."""
     x = [F.col(f"x{i}") for i in range(SIZE)]
-    placed = join_small(vectors, estimates, ["group"]).withColumn(
+    placed = vectors.join(estimates, "group").withColumn(
         "bin", F.floor(8 * F.log2(_squared_distance(x) + 1e-6)))
     products = [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(SIZE) for j in range(i, SIZE)]
     return placed.groupBy("group", "bin").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(f"s{i}") for i, c in enumerate(x)],
