@@ -5,8 +5,8 @@ minwise tokens.  In each of several independent trees the sets first branch by o
 node that is still large branches again by two more, chosen by the node itself, so
 that similar sets meet in some leaf of nearly every tree.  Leaves are compared
 exhaustively by signature, and whatever is possibly similar is confirmed on the full
-sets.  Nodes that do not get small, because they hold very similar texts, are
-compared in chunks, all chunks with all.
+sets.  Nodes that hardly shrink, because they hold very similar texts, are compared in
+chunks, all chunks with all.
 
 Leaves pass on groups, not pairs: which of their sets are connected is all that
 later steps need, so a thousand versions of one text give a thousand rows.
@@ -29,7 +29,6 @@ from confsmith.session import checkpoint_root
 TOKENS = 64
 TREES = 8
 LEAF = 1000
-DEPTH = 3
 LEAF_ROWS = 20_000
 VERIFY_BYTES = 8 << 20
 _FACTORS = np.random.default_rng(4).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
@@ -75,27 +74,36 @@ def _signatures(size: int):
     return lambda: compute
 
 
+def _chunk_pairs(nodes: DataFrame) -> DataFrame:
+    """(leaf, key): every pair of chunks of a node is a leaf."""
+    chunks = F.ceil(F.col("size") / LEAF).cast("int")
+    own = F.pmod(F.xxhash64("key"), chunks).cast("int")
+    pairs = nodes.select("node", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
+    return pairs.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("leaf"), "key")
+
+
 def _leaves(sets: DataFrame) -> DataFrame:
-    """(leaf, key): nodes of at most twice ``LEAF`` sets in which similar sets meet."""
+    """(leaf, key): nodes of at most twice ``LEAF`` sets in which similar sets meet.
+
+    A large node branches as long as that at least halves it.  One that stays
+    large holds sets that are mostly similar to each other.
+    """
     nodes = sets.select("key", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select(
-        F.xxhash64("tree", "token").alias("node"), "key")
+        F.xxhash64("tree", "token").alias("node"), "key", F.lit(1 << 62).alias("before"))
     leaves = []
-    for depth in range(DEPTH + 1):
+    while True:
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1")
         nodes = nodes.join(sizes, "node").checkpoint()
         leaves.append(nodes.filter(F.col("size") <= LEAF).select(F.col("node").alias("leaf"), "key"))
-        nodes = nodes.filter(F.col("size") > LEAF)
-        if depth == DEPTH or nodes.isEmpty():
-            break
+        large = nodes.filter(F.col("size") > LEAF)
+        leaves.append(_chunk_pairs(large.filter("2 * size > before")))
+        nodes = large.filter("2 * size <= before")
+        if nodes.isEmpty():
+            return reduce(DataFrame.unionAll, leaves)
         branch = F.explode(F.array(*[F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)).cast("int") for k in range(2)]))
-        nodes = (nodes.join(sets.select("key", "tokens"), "key").select("node", "key", "tokens", branch.alias("by"))
-                 .select(F.xxhash64("node", "by", F.col("tokens")[F.col("by")]).alias("node"), "key").distinct())
-    # Every pair of chunks of a stubborn node is a leaf.
-    chunks = F.ceil(F.col("size") / LEAF).cast("int")
-    own = F.pmod(F.xxhash64("key"), chunks).cast("int")
-    pairs = nodes.select("node", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
-    leaves.append(pairs.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("leaf"), "key"))
-    return reduce(DataFrame.unionAll, leaves)
+        nodes = (nodes.join(sets.select("key", "tokens"), "key").select("node", "key", "size", "tokens", branch.alias("by"))
+                 .select(F.xxhash64("node", "by", F.col("tokens")[F.col("by")]).alias("node"), "key", F.col("size").alias("before"))
+                 .distinct())
 
 
 def _possible_groups(least: float):
