@@ -8,7 +8,7 @@ everything around it (selection, explode, grouping) stays in Spark.
 
 from __future__ import annotations
 
-import xml.etree.ElementTree as ET
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -25,30 +25,52 @@ PROPS_TYPE = T.StructType([
 ])
 
 
-def _local(tag) -> str:
-    return tag.rsplit("}", 1)[-1] if isinstance(tag, str) else ""
+class _Properties:
+    """Collects the name and value of each ``property`` below the root while a document is parsed."""
 
+    def __init__(self):
+        self.depth, self.found, self.field = 0, [], None
 
-def _child_text(elem, name: str):
-    for child in elem:
-        if _local(child.tag) == name:
-            return "".join(child.itertext()).strip(XML_WS)
-    return None
+    def start(self, tag: str, attributes: dict) -> None:
+        self.depth += 1
+        local = tag.rsplit(":", 1)[-1]
+        if self.depth == 2:
+            self.inside = local == "property"
+            if self.inside:
+                self.found.append({"name": None, "value": None})
+        elif self.depth == 3 and self.inside and self.found[-1].get(local, "") is None:
+            self.field = local
+            self.found[-1][local] = ""
+
+    def text(self, data: str) -> None:
+        if self.field:
+            self.found[-1][self.field] += data
+
+    def end(self, tag: str) -> None:
+        if self.depth == 3 and self.field:
+            self.found[-1][self.field] = self.found[-1][self.field].strip(XML_WS)
+            self.field = None
+        self.depth -= 1
 
 
 def inspect_xml(text):
-    """(reason, properties) for one text: reason is None when well-formed."""
+    """(reason, properties) for one text: reason is None when well-formed.
+
+    The text is already decoded, so an encoding it declares does not matter.
+    External entities are skipped, and prefixes need no declaration.
+    """
     if text is None:
         return {"reason": "null", "props": None}
     if text == "":
         return {"reason": "empty", "props": None}
+    reader, properties = expat.ParserCreate("UTF-8"), _Properties()
+    reader.StartElementHandler, reader.EndElementHandler = properties.start, properties.end
+    reader.CharacterDataHandler = properties.text
     try:
-        root = ET.fromstring(text.encode("utf-8"))
-    except ET.ParseError:
+        reader.Parse(text.encode("utf-8"), True)
+    except expat.ExpatError:
         return {"reason": "malformed", "props": None}
-    props = [{"name": _child_text(p, "name"), "value": _child_text(p, "value")}
-             for p in root if _local(p.tag) == "property"]
-    return {"reason": None, "props": props}
+    return {"reason": None, "props": properties.found}
 
 
 @F.pandas_udf(PROPS_TYPE)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from confsmith.session import checkpoint_root
+
 DEFAULT_MAX_ROWS = 1_000_000
 DEFAULT_MAX_BYTES = 64 << 20
 DEFAULT_SALT_BUCKETS = 64
@@ -40,32 +42,21 @@ def measure(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["b"])
 
 
-def bounded_local(small: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
-                  max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame | None:
-    """``small`` as a driver-side relation if it is proven under the bounds, else None.
-
-    The side is computed once: it is persisted, measured, and only then
-    collected (the same trip to the driver a broadcast makes anyway).
-    """
-    cached = small.persist()
-    try:
-        rows, nbytes = measure(cached)
-        if rows > max_rows or nbytes > max_bytes:
-            return None
-        return small.sparkSession.createDataFrame(cached.collect(), small.schema)
-    finally:
-        cached.unpersist()
-
-
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                max_rows: int = DEFAULT_MAX_ROWS, max_bytes: int = DEFAULT_MAX_BYTES,
                salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
-    """Join ``big`` with ``small`` on ``on``; broadcast only when proven small."""
+    """Join ``big`` with ``small`` on ``on``; broadcast only when proven small.
+
+    The small side is computed once, into ``spark.checkpoint.dir``, measured
+    there and then broadcast or joined through a shuffle.
+    """
     if how not in ("inner", "left"):
         raise ValueError("join_small supports inner and left joins")
-    local = bounded_local(small, max_rows, max_bytes)
-    if local is not None:
-        return big.join(F.broadcast(local), on=on, how=how)
+    checkpoint_root(small.sparkSession)
+    small = small.checkpoint()
+    rows, nbytes = measure(small)
+    if rows <= max_rows and nbytes <= max_bytes:
+        return big.join(F.broadcast(small), on=on, how=how)
     salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(salt_buckets))
     salted_big = big.withColumn("_salt", salt.cast("int"))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))

@@ -35,8 +35,8 @@ def drop_last_lines(docs: DataFrame, n: int = 5, col: str = "text") -> DataFrame
 def _ordered_values(rows: DataFrame, keys: list[str], order_by: list[str], value: str) -> DataFrame:
     """Per key, the non-NULL values ordered by ``order_by`` then value."""
     item = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)], F.col(value).alias("_v"))
-    return (rows.filter(F.col(value).isNotNull())
-                .groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias("_items"))
+    kept = F.when(F.col(value).isNotNull(), item)
+    return (rows.groupBy(*keys).agg(F.sort_array(F.collect_list(kept)).alias("_items"))
                 .withColumn("_vals", F.transform("_items", lambda x: x["_v"])).drop("_items"))
 
 
@@ -48,10 +48,8 @@ def assemble_lines(rows: DataFrame, keys: list[str], order_by: list[str], value:
     result is one string, so a key must fit in one task's memory; add a
     chunk column to ``keys`` for unbounded groups.
     """
-    vals = _ordered_values(rows, keys, order_by, value)
-    all_keys = rows.select(*keys).distinct()
-    return (all_keys.join(vals, keys, "left")
-                    .select(*keys, F.coalesce(T.lines_to_text(F.col("_vals")), F.lit("")).alias("text")))
+    return (_ordered_values(rows, keys, order_by, value)
+            .select(*keys, F.coalesce(T.lines_to_text(F.col("_vals")), F.lit("")).alias("text")))
 
 
 def append_lines(docs: DataFrame, rows: DataFrame, on: list[str], order_by: list[str], value: str,

@@ -110,27 +110,27 @@ def render_compiled(segments: Column, tail: Column, value: Callable[[Column], Co
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a small input over the cluster's cores before a CPU-heavy fan-out.
+    """Spread a narrow input over the cluster's cores before a CPU-heavy fan-out.
 
     Hash partitioning on a unique ``key`` keeps the placement deterministic,
-    so a retried task sees the same rows.  Inputs that already have at
-    least one partition per core are left as they are (no shuffle).
+    so a retried task sees the same rows.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores, key)
 
 
 def binding_value(s: Column, bindings: dict[str, Column]) -> Column:
     """Value of slot ``s`` from named bindings (string Columns of the row).
 
-    A slot with an unknown binding fails the job rather than render wrongly.
+    A slot with an unknown binding or without a value fails the job rather than render wrongly.
     """
     expr = None
     for name, col in bindings.items():
         expr = F.when(s["binding"] == name, col) if expr is None else expr.when(s["binding"] == name, col)
     unknown = F.raise_error(F.concat(F.lit("unknown slot binding: "),
                                      F.coalesce(s["binding"], F.lit("NULL")))).cast("string")
-    return unknown if expr is None else expr.otherwise(unknown)
+    missing = F.raise_error(F.concat(F.lit("no value for slot binding: "), s["binding"])).cast("string")
+    return unknown if expr is None else F.coalesce(expr.otherwise(unknown), missing)
 
 
 def slot_value(s: Column) -> Column:

@@ -166,14 +166,17 @@ def hadoop_worker_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def port_range_overflow(spark: SparkSession, root: str) -> DataFrame:
-    """Runs whose sixteen ports do not fit in the entered range (or above 65535)."""
+    """Runs whose sixteen ports do not fit in the entered range (or above 65535).
+
+    ``needed_last`` is null if it is beyond the integers.
+    """
     c = classify_answers(read_table(spark, root, "setup_answers"))
-    needed = F.col("port_first") + (PORTS_PER_CLUSTER - 1)
+    needed = F.col("port_first").cast("long") + (PORTS_PER_CLUSTER - 1)
     cond = (F.col("port_first").isNotNull() & F.col("port_last").isNotNull()
             & (((F.col("port_first") <= F.col("port_last")) & (needed > F.col("port_last")))
                | (needed > MAX_PORT)))
     return c.filter(cond).select("run_id", "account", "port_first", "port_last",
-                                 needed.cast("int").alias("needed_last"))
+                                 needed.try_cast("int").alias("needed_last"))
 
 
 def host_role_overlap(spark: SparkSession, root: str) -> DataFrame:

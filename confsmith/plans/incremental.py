@@ -32,7 +32,17 @@ RENDERED_COLUMNS = ["account", "file_path", "run_id", "text", "n_applied"]
 
 
 def read_rendered(spark: SparkSession, path: str) -> DataFrame:
-    return read_table_or_empty(spark, path, RENDERED_SCHEMA).select(*RENDERED_COLUMNS)
+    """The stored files, without the rows that only mark which run an account is at."""
+    return read_table_or_empty(spark, path, RENDERED_SCHEMA).select(*RENDERED_COLUMNS).filter("file_path is not null")
+
+
+def with_run_marks(rendered: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rendered files and, for each run, a row without a file.
+
+    The mark replaces an account's old files also when its new run renders none.
+    """
+    marks = runs.select("account", "run_id")
+    return rendered.select(*RENDERED_COLUMNS).unionByName(marks, allowMissingColumns=True)
 
 
 def merge_rendered(spark: SparkSession, root: str, stored_path: str,
@@ -41,14 +51,14 @@ def merge_rendered(spark: SparkSession, root: str, stored_path: str,
     answers = answers if answers is not None else read_table(spark, root, "setup_answers")
     latest = latest_valid_runs(answers)
     checkpoint_root(spark)
-    stored = read_rendered(spark, stored_path)
+    stored = read_table_or_empty(spark, stored_path, RENDERED_SCHEMA)
     # Checkpointing the changed keys cuts the stored table out of the lineage
     # of what is written back to the same folder.
     todo = changed_keys(latest, stored, "account", "run_id").checkpoint()
     if todo.limit(1).count():
         runs = latest.join(todo, "account", "left_semi")
         fresh = render_runs(runs, catalog_from(spark, root)).select(*RENDERED_COLUMNS)
-        merge_by_key(spark, stored_path, fresh, "account")
+        merge_by_key(spark, stored_path, with_run_marks(fresh, runs), "account")
     return read_rendered(spark, stored_path)
 
 

@@ -3,17 +3,17 @@
 Two iterative Spark phases, each round a few joins and aggregations with
 the round's result checkpointed (lineage stays short):
 
-1. Choose whom to move (a greedy vertex cover of the conflict graph):
-   every round, accounts that still have conflicts and beat all their
-   conflicting neighbours on (degree, name) move; their edges disappear.
-   Movers chosen in one round are never adjacent, and each covers all its
-   remaining edges, so few accounts change.
+1. Choose whom to move: every round, accounts with fewer conflicts than all
+   their conflicting neighbours (ties by name) stay and these neighbours move.
+   No two that stay conflict, and every round settles at least one account,
+   so a group in which all conflict with all is settled in one round.
 2. Give each mover a lab block of 25 ports (the first 16 are used): among
    the blocks free on all of its hosts (counting the clusters that stay and
    movers already placed) it proposes the r-th lowest, r being its rank
    among the unplaced movers on its busiest host; when several movers
    sharing a host still propose the same block, the smallest name wins and
-   the others propose again next round.
+   the others propose again next round.  A mover whose hosts have no free
+   block in common gets none.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from confsmith.plans.hosts import (BLOCK_SIZE, LAB_PORT_BASE, N_BLOCKS, PORT_SPA
                                    port_conflicts)
 from confsmith.session import checkpoint_root
 
-MAX_ROUNDS = 1000
-
 
 def choose_movers(edges: DataFrame) -> DataFrame:
     """(account, round) of the accounts to move; ``edges`` is (a, b) undirected."""
@@ -34,23 +32,24 @@ def choose_movers(edges: DataFrame) -> DataFrame:
     e = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     e = e.distinct().checkpoint()
     movers = spark.createDataFrame([], "account string, round int")
-    for rnd in range(MAX_ROUNDS):
-        if not e.limit(1).count():
-            break
+    rnd = 0
+    while not e.isEmpty():
         deg = e.groupBy("a").agg(F.count(F.lit(1)).alias("d"))
         score = deg.select("a", F.struct("d", F.col("a").alias("n")).alias("s"))
         nb = (e.join(score.withColumnRenamed("a", "b").withColumnRenamed("s", "sb"), "b")
-               .groupBy("a").agg(F.max("sb").alias("best_nb")))
-        win = (score.join(nb, "a").filter(F.col("s") > F.col("best_nb"))
-                    .select(F.col("a").alias("account"), F.lit(rnd).alias("round")).checkpoint())
-        movers = movers.unionByName(win)
-        gone = win.select(F.col("account").alias("x"))
+               .groupBy("a").agg(F.min("sb").alias("best_nb")))
+        stay = score.join(nb, "a").filter(F.col("s") < F.col("best_nb")).select("a")
+        move = (e.join(stay, "a", "left_semi").select(F.col("b").alias("account")).distinct()
+                 .withColumn("round", F.lit(rnd)).checkpoint())
+        movers = movers.unionByName(move)
+        gone = move.select(F.col("account").alias("x"))
         e = (e.join(gone, e.a == gone.x, "left_anti").join(gone, e.b == gone.x, "left_anti")).checkpoint()
+        rnd += 1
     return movers.checkpoint()
 
 
 def assign_blocks(host_rows: DataFrame, movers: DataFrame) -> DataFrame:
-    """(account, k) lab block per mover; ``host_rows`` is (account, host, port_first)."""
+    """(account, k) lab block per mover, null if its hosts have none left; ``host_rows`` is (account, host, port_first)."""
     spark = host_rows.sparkSession
 
     def blocks_of(df):
@@ -64,13 +63,13 @@ def assign_blocks(host_rows: DataFrame, movers: DataFrame) -> DataFrame:
     taken = blocks_of(stay).distinct().checkpoint()
     todo = host_rows.join(movers.select("account"), "account", "left_semi").select("account", "host").checkpoint()
     placed = spark.createDataFrame([], "account string, k int")
-    for _ in range(MAX_ROUNDS):
-        if not todo.limit(1).count():
-            break
+    while not todo.isEmpty():
         blocked = todo.join(taken, "host").select("account", "k").distinct()
         cands = todo.select("account").distinct().withColumn(
             "k", F.explode(F.sequence(F.lit(0), F.lit(N_BLOCKS - 1))))
-        free = cands.join(blocked, ["account", "k"], "left_anti")
+        free = cands.join(blocked, ["account", "k"], "left_anti").checkpoint()
+        full = todo.select("account").distinct().join(free, "account", "left_anti").checkpoint()
+        placed = placed.unionByName(full.withColumn("k", F.lit(None).cast("int")))
         # Movers sharing a host spread their proposals: each takes its r-th
         # free block, r being its rank among the unplaced movers on its
         # busiest host, so most of them are placed in the same round.
@@ -88,11 +87,9 @@ def assign_blocks(host_rows: DataFrame, movers: DataFrame) -> DataFrame:
         lost = (claims.join(winner, ["host", "k"]).filter(F.col("account") != F.col("w"))
                       .select("account").distinct())
         won = prop.join(lost, "account", "left_anti").checkpoint()
-        if not won.limit(1).count():
-            raise RuntimeError("no free lab block left for the remaining accounts")
         placed = placed.unionByName(won)
         taken = taken.unionByName(todo.join(won, "account").select("host", "k")).distinct().checkpoint()
-        todo = todo.join(won, "account", "left_anti").checkpoint()
+        todo = todo.join(won.select("account").unionByName(full), "account", "left_anti").checkpoint()
     return placed
 
 
@@ -109,4 +106,5 @@ def port_block_reassignment(spark: SparkSession, root: str) -> DataFrame:
     return (placed.join(movers, "account").join(old, "account")
                   .select("account", "old_port_first", first.alias("new_port_first"),
                           (first + PORT_SPAN - 1).cast("int").alias("new_port_last"),
-                          "hosts", F.col("round").alias("cover_round")))
+                          "hosts", F.col("round").alias("cover_round"),
+                          F.when(F.col("k").isNull(), "no free block on all hosts").alias("reason")))

@@ -26,8 +26,7 @@ def change_log(changes: DataFrame) -> DataFrame:
     """Per account, its distinct changes ordered by (changed_at, change_id)."""
     n = normalized_changes(changes)
     return (n.groupBy("account")
-             .agg(F.sort_array(F.array_distinct(F.collect_list(
-                 F.struct("changed_at", "change_id", "action", "host")))).alias("log")))
+             .agg(F.sort_array(F.collect_set(F.struct("changed_at", "change_id", "action", "host"))).alias("log")))
 
 
 def assemble_worker_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -44,8 +43,7 @@ def append_worker_changes(spark: SparkSession, root: str) -> DataFrame:
     adds = (normalized_changes(read_table(spark, root, "worker_changes"))
             .filter(F.col("action") == "add")
             .groupBy("account")
-            .agg(F.sort_array(F.array_distinct(F.collect_list(
-                F.struct("changed_at", "change_id", "host")))).alias("adds")))
+            .agg(F.sort_array(F.collect_set(F.struct("changed_at", "change_id", "host"))).alias("adds")))
     j = cur.join(adds, "account", "left")
     later = F.filter(F.coalesce("adds", F.array()), lambda a: a["changed_at"] > F.col("collected_at"))
     hosts = F.transform(later, lambda a: a["host"])

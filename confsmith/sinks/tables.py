@@ -16,15 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _dynamic_overwrite(spark: SparkSession):
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def write_account_folders(df: DataFrame, path: str, account_col: str = "account") -> None:
     """Write ``df`` as one folder per account, replacing those accounts' folders."""
-    _dynamic_overwrite(df.sparkSession)
     (df.repartition(account_col).write.mode("overwrite")
-       .partitionBy(account_col).parquet(path))
+       .option("partitionOverwriteMode", "dynamic").partitionBy(account_col).parquet(path))
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -49,8 +44,8 @@ def merge_by_key(spark: SparkSession, path: str, changed: DataFrame, key: str) -
     rewrites just those partitions.  Rows of other keys are untouched, and
     writing the same ``changed`` twice gives the same table.
     """
-    _dynamic_overwrite(spark)
-    changed.repartition(key).write.mode("overwrite").partitionBy(key).parquet(path)
+    (changed.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(key).parquet(path))
 
 
 def changed_keys(current: DataFrame, stored: DataFrame, key: str, version_col: str) -> DataFrame:

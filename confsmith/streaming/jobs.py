@@ -22,8 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 from confsmith.functions.text import strip_home
 from confsmith.operators.render import render_runs
 from confsmith.plans.answers import PARSED_COLUMNS, classify_answers
+from confsmith.plans.incremental import with_run_marks
 from confsmith.plans.services import uptime_intervals
 from confsmith.plans.workers import normalized_changes
+from confsmith.session import checkpoint_root
+from confsmith.sinks.tables import merge_by_key, read_table_or_empty
 from confsmith.sources.tables import SERVICE_RUNS, TS
 from confsmith.streaming.sink import latest_batch_rows, read_batches, write_batch
 
@@ -66,8 +69,7 @@ def start_configure_clusters_stream(answers: DataFrame, catalog: DataFrame, out_
 
     def render_batch(batch: DataFrame, batch_id: int) -> None:
         runs = batch.select("r.*")
-        out = render_runs(runs, catalog).select("account", "file_path", "run_id", "text", "n_applied")
-        write_batch(out, f"{out_dir}/rendered", batch_id)
+        write_batch(with_run_marks(render_runs(runs, catalog), runs), f"{out_dir}/rendered", batch_id)
 
     q1 = _start(latest, "configure_clusters_stream", f"{checkpoint_dir}/rendered", render_batch,
                 available_now=available_now)
@@ -83,7 +85,7 @@ def start_configure_clusters_stream(answers: DataFrame, catalog: DataFrame, out_
 def final_configure_clusters(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current rendered files: every account's files from its latest batch."""
     rows = read_batches(spark, f"{out_dir}/rendered", RENDERED_SCHEMA)
-    return latest_batch_rows(rows, ["account"])
+    return latest_batch_rows(rows, ["account"]).filter("file_path is not null")
 
 
 # --------------------------------------------------------------------------
@@ -178,19 +180,27 @@ def start_drift_alerts_stream(files: DataFrame, expected: DataFrame, out_dir: st
     to the stream; the alert is a streaming ``min`` per file, so duplicate
     and late snapshots can only move it earlier.
     """
+    checkpoint_root(files.sparkSession)
     f = files.withColumn("file_path", strip_home("path", "account"))
     j = f.join(expected, ["account", "file_path"])
     bad = j.filter(F.col("text").isNull() | (F.col("text") != F.col("expected")))
     agg = bad.groupBy("account", "node", "path").agg(F.min(F.struct("collected_at", "snapshot_id")).alias("first"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/alerts", batch_id)
+        # Only accounts with a new or earlier alert are rewritten, so a replayed batch changes nothing.
+        stored = read_table_or_empty(batch.sparkSession, f"{out_dir}/alerts", ALERT_SCHEMA)
+        batch = batch.select("account", "node", "path", "first").checkpoint()
+        changed = batch.join(stored, ["account", "node", "path", "first"], "left_anti").select("account").distinct()
+        merged = (stored.unionByName(batch).join(changed, "account", "left_semi")
+                  .groupBy("account", "node", "path").agg(F.min("first").alias("first")).checkpoint())
+        if not merged.isEmpty():
+            merge_by_key(batch.sparkSession, f"{out_dir}/alerts", merged, "account")
 
     return _start(agg, "drift_alerts_stream", checkpoint_dir, write, available_now=available_now)
 
 
 def final_drift_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    st = latest_batch_rows(read_batches(spark, f"{out_dir}/alerts", ALERT_SCHEMA), ["account", "node", "path"])
+    st = read_table_or_empty(spark, f"{out_dir}/alerts", ALERT_SCHEMA)
     return st.select("account", "node", "path", F.col("first.snapshot_id").alias("alert_snapshot_id"),
                      F.col("first.collected_at").alias("collected_at"))
 

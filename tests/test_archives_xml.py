@@ -73,7 +73,13 @@ def test_inspect_xml():
     assert ok == {"reason": None, "props": [{"name": "a", "value": "1"}, {"name": "b", "value": None}]}
     assert inspect_xml(None)["reason"] == "null"
     assert inspect_xml("")["reason"] == "empty"
-    # Made-up bad documents; the last one names an external entity, which must never be fetched.
-    for bad in ["<a><b></a>", "<a/><b/>", "<a>\x01</a>", "text only",
-                "<!DOCTYPE a [<!ENTITY e SYSTEM 'file:///etc/passwd'>]><a>&e;</a>"]:
+    # Made-up documents: an external entity is never fetched, a prefix needs no declaration, and text is already decoded.
+    for good, value in [("<!DOCTYPE a [<!ENTITY e SYSTEM 'file:///etc/passwd'>]><a><property><name>n</name>"
+                         "<value>x&e;y</value></property></a>", "xy"),
+                        ("<x:a><x:property><x:value>1</x:value></x:property></x:a>", "1"),
+                        ("<?xml version='1.0' encoding='ISO-8859-1'?><a><property><value>é</value></property></a>", "é")]:
+        found = inspect_xml(good)
+        assert found["reason"] is None and found["props"][0]["value"] == value, good
+    # Made-up bad documents.
+    for bad in ["<a><b></a>", "<a/><b/>", "<a>\x01</a>", "text only"]:
         assert inspect_xml(bad)["reason"] == "malformed", bad
