@@ -102,7 +102,7 @@ def _squared_distance(x: list[Column]) -> Column:
 def _bins(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     """Sums of the vectors by group and distance; at most a few hundred rows a group."""
     x = [F.col(f"x{i}") for i in range(SIZE)]
-    placed = vectors.join(estimates, "group").withColumn(
+    placed = join_small(vectors, estimates, ["group"]).withColumn(
         "bin", F.floor(8 * F.log2(_squared_distance(x) + 1e-6)))
     products = [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(SIZE) for j in range(i, SIZE)]
     return placed.groupBy("group", "bin").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(f"s{i}") for i, c in enumerate(x)],
@@ -135,8 +135,8 @@ def usual_statistics(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
     estimates = quartiles.select("group", F.array(*[F.col(f"q{i}")[1] for i in range(SIZE)]).alias("centre"), F.array(
         *[1 / (width[i] * width[i]) if i == j else F.lit(0.0) for i in range(SIZE) for j in range(SIZE)]).alias("precision"))
     for _ in range(steps):
-        estimates = _bins(vectors, estimates.select("group", "centre", "precision")).groupBy("group").applyInPandas(
-            _concentrate, "group string, centre array<double>, precision array<double>, texts long, scale double").checkpoint()
+        estimates = _bins(vectors, estimates).groupBy("group").applyInPandas(
+            _concentrate, "group string, centre array<double>, precision array<double>, texts long, scale double")
     return estimates
 
 
