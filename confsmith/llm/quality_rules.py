@@ -161,8 +161,10 @@ def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE, min_texts
                 .withColumn("_own", F.to_json(F.struct("lang", "source"), options))
                 .withColumn("_language", F.to_json(F.struct("lang"), options)))
     x = _features()
-    narrow = measured.filter(~F.col("base_failed")).select("_own", "_language", *[F.round(c, 6).alias(f"x{i}") for i, c in enumerate(x)])
-    vectors = (narrow.distinct().select(F.explode(F.array("_own", "_language")).alias("group"), *[f"x{i}" for i in range(SIZE)])
+    # Texts with equal counts are taken for copies.
+    counts = ["n_words", "word_chars", "n_symbols", "n_repeat_words", "n_capitals", "n_line_words"]
+    narrow = measured.filter(~F.col("base_failed")).select("_own", "_language", *counts).distinct()
+    vectors = (narrow.select("_own", "_language", *[c.alias(f"x{i}") for i, c in enumerate(x)]).select(F.explode(F.array("_own", "_language")).alias("group"), *[f"x{i}" for i in range(SIZE)])
                .checkpoint())
     usual = usual_statistics(vectors).filter(F.col("texts") >= min_texts).checkpoint()
     for key in ("_own", "_language"):

@@ -126,9 +126,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each hold about ``most`` bytes, or one text."""
+    """Cut batches so that the texts (or lists) of each hold about ``most`` bytes (or elements), or one text."""
     for batch in batches:
-        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = np.asarray(pc.fill_null(length(values), 0), np.int64)
         groups = np.cumsum(sizes) // most
         for at in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(groups)) + 1):
             if len(at):
