@@ -8,6 +8,7 @@ everything around it (selection, explode, grouping) stays in Spark.
 
 from __future__ import annotations
 
+import re
 from xml.parsers import expat
 
 import pandas as pd
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 XML_WS = " \t\r\n"
+#: The end tag of the root: only white space, comments and instructions follow.
+ROOT_END = re.compile(r"</[^<>]*>(?:\s|<!--(?:(?!-->).)*-->|<\?(?:(?!\?>).)*\?>)*\Z", re.DOTALL)
 
 PROPS_TYPE = T.StructType([
     T.StructField("reason", T.StringType()),
@@ -53,24 +56,36 @@ class _Properties:
         self.depth -= 1
 
 
+def _properties(text: str) -> list | None:
+    """The properties of a well-formed document, else None."""
+    reader, properties = expat.ParserCreate("UTF-8"), _Properties()
+    reader.StartElementHandler, reader.EndElementHandler = properties.start, properties.end
+    reader.CharacterDataHandler = properties.text
+    try:
+        reader.Parse(text.encode("utf-8"), True)
+    except expat.ExpatError:
+        return None
+    return properties.found
+
+
 def inspect_xml(text):
     """(reason, properties) for one text: reason is None when well-formed.
 
     The text is already decoded, so an encoding it declares does not matter.
-    External entities are skipped, and prefixes need no declaration.
+    External entities are skipped, and prefixes need no declaration.  A
+    malformed text still has properties if all it lacks is the end of its last
+    one, as in files made from templates that leave it open.
     """
     if text is None:
         return {"reason": "null", "props": None}
     if text == "":
         return {"reason": "empty", "props": None}
-    reader, properties = expat.ParserCreate("UTF-8"), _Properties()
-    reader.StartElementHandler, reader.EndElementHandler = properties.start, properties.end
-    reader.CharacterDataHandler = properties.text
-    try:
-        reader.Parse(text.encode("utf-8"), True)
-    except expat.ExpatError:
-        return {"reason": "malformed", "props": None}
-    return {"reason": None, "props": properties.found}
+    found = _properties(text)
+    if found is not None:
+        return {"reason": None, "props": found}
+    end = ROOT_END.search(text)
+    closed = end and _properties(f"{text[:end.start()]}</property>{text[end.start():]}")
+    return {"reason": "malformed", "props": closed}
 
 
 @F.pandas_udf(PROPS_TYPE)

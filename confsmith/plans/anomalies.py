@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from confsmith.functions.text import lines_of
+from confsmith.operators.joins import join_small
 from confsmith.plans.answers import latest_valid_runs
 from confsmith.plans.deployments import current_files, with_file_path
+from confsmith.session import checkpoint_root
 from confsmith.sources.tables import read_table
 
 
@@ -33,6 +35,22 @@ def normalised_lines(files: DataFrame) -> DataFrame:
                         F.explode(F.array_distinct(masked)).alias("line"))
 
 
+def with_rank(df: DataFrame, key: str, order: list, name: str) -> DataFrame:
+    """``df`` with each row's rank (from 1) within ``key``.
+
+    Rows are range-partitioned by key and order, so a key with most of the rows
+    is ranked by many tasks; a small table tells how many rows lie before each.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = df.repartitionByRange(F.col(key), *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.groupBy(key, "_part").agg(F.count("*").alias("_n")).select(
+        key, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(key, "_part").orderBy(*order))
+    return (join_small(parts.withColumn("_inside", inside), starts, [key, "_part"])
+            .withColumn(name, F.col("_before") + F.col("_inside")).drop("_part", "_before", "_inside"))
+
+
 def score_files(files: DataFrame) -> DataFrame:
     """Score files (snapshot_id, account, node, file_path, text, _hosts)."""
     lines = normalised_lines(files)
@@ -49,8 +67,7 @@ def score_files(files: DataFrame) -> DataFrame:
                    .join(per_file, "snapshot_id", "left")
                    .withColumn("score", F.coalesce(F.col("mean_surprise") + F.col("unique_share"),
                                                    F.lit(None).cast("double"))))
-    w = Window.partitionBy("file_path").orderBy(F.col("score").desc_nulls_first(), F.col("snapshot_id"))
-    return scored.withColumn("score_rank", F.row_number().over(w))
+    return with_rank(scored, "file_path", [F.col("score").desc_nulls_first(), F.col("snapshot_id")], "score_rank")
 
 
 def config_anomaly_model(spark: SparkSession, root: str) -> DataFrame:

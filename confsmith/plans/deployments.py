@@ -148,9 +148,12 @@ def malformed_xml_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def property_rows(cur: DataFrame) -> DataFrame:
-    """Properties of well-formed current XML files, one row each, in order."""
+    """Properties of current XML files, one row each, in order.
+
+    Files that only lack the end of their last property count as well.
+    """
     x = (cur.filter(F.col("path").endswith(".xml"))
-            .withColumn("x", xml_properties("text")).filter(F.col("x.reason").isNull()))
+            .withColumn("x", xml_properties("text")).filter(F.col("x.props").isNotNull()))
     return (x.select("*", F.posexplode("x.props").alias("ordinal", "p"))
              .select(*[c for c in cur.columns if c != "text"],
                      F.col("ordinal").cast("int").alias("ordinal"),
@@ -158,7 +161,7 @@ def property_rows(cur: DataFrame) -> DataFrame:
 
 
 def property_values(spark: SparkSession, root: str) -> DataFrame:
-    """Every property name and value of well-formed current XML files."""
+    """Every property name and value of readable current XML files."""
     return property_rows(current_files(spark, root)).select("snapshot_id", "ordinal", "name", "value")
 
 
@@ -234,11 +237,15 @@ def endpoint_mismatch(spark: SparkSession, root: str) -> DataFrame:
 # Deployed files against the expected rendering
 # --------------------------------------------------------------------------
 
-def drift_status(spark: SparkSession, root: str) -> DataFrame:
-    """Latest snapshots with the expected text of their file and a status."""
-    cur = with_file_path(current_files(spark, root))
+def drift_status(spark: SparkSession, root: str, content=digest) -> DataFrame:
+    """Latest snapshots with the expected text of their file and a status.
+
+    Texts travel as digests; ``content=F.col`` keeps them whole.
+    """
+    files = read_table(spark, root, "node_files").withColumn("text", content("text"))
+    cur = with_file_path(latest_snapshots(files))
     expected = rendered_latest(spark, root).select(
-        "account", "file_path", F.col("text").alias("expected"))
+        "account", "file_path", content("text").alias("expected"))
     j = cur.join(expected, ["account", "file_path"])
     status = (F.when(F.col("text").isNull(), F.lit("unreadable"))
                .when(F.col("text") == F.col("expected"), F.lit("same"))
@@ -253,7 +260,7 @@ def config_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def config_line_diff(spark: SparkSession, root: str) -> DataFrame:
     """Line-by-line differences of drifted files from their expected text."""
-    d = drift_status(spark, root).filter(F.col("status") == "differs")
+    d = drift_status(spark, root, F.col).filter(F.col("status") == "differs")
     z = d.select("snapshot_id", F.posexplode(F.arrays_zip(
         lines_of("text").alias("deployed"), lines_of("expected").alias("expected"))).alias("_pos", "_z"))
     return (z.filter(~F.col("_z.deployed").eqNullSafe(F.col("_z.expected")))
@@ -354,14 +361,26 @@ NEAR_DUPLICATE_JACCARD = Fraction(19, 20)
 
 
 def near_duplicate_files(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of current files of different accounts with nearly equal line sets."""
+    """Pairs of current files of different accounts with nearly equal line sets.
+
+    Files with the same lines are one set; only different sets are compared,
+    and pairs of sets become pairs of files at the end.
+    """
     from confsmith.operators.similarity import similar_pairs
     cur = current_files(spark, root).filter(F.col("text").isNotNull() & (F.col("text") != ""))
     one = (cur.groupBy("account", digest().alias("h"))
               .agg(F.min("snapshot_id").alias("snapshot_id"), F.first("text").alias("text")))
-    items = one.select("snapshot_id", "account", F.array_distinct(lines_of("text")).alias("lines"))
-    pairs = similar_pairs(items, "snapshot_id", "lines", "account", NEAR_DUPLICATE_JACCARD)
-    return pairs.select(F.col("a").alias("snapshot_a"), F.col("b").alias("snapshot_b"), "similarity")
+    items = one.select("snapshot_id", "account", F.array_sort(F.array_distinct(lines_of("text"))).alias("lines"))
+    items = items.withColumn("set", F.sha2(F.to_json("lines"), 256))
+    sets = items.groupBy("set").agg(F.first("lines").alias("lines"), F.count("*").alias("n"))
+    pairs = (similar_pairs(sets.select("set", "lines", F.col("set").alias("own")), "set", "lines", "own", NEAR_DUPLICATE_JACCARD)
+             .unionAll(sets.filter("n > 1").select("set", "set", F.lit(1.0))))
+    a, b = (items.select(F.col("set").alias(s), F.struct("snapshot_id", "account").alias(f"_{s}")) for s in "ab")
+    files = pairs.join(a, "a").join(b, "b").filter(F.col("_a.account") != F.col("_b.account"))
+    ids = F.least("_a.snapshot_id", "_b.snapshot_id"), F.greatest("_a.snapshot_id", "_b.snapshot_id")
+    # A set joined with itself gives each pair of files in both orders.
+    return (files.filter((F.col("a") != F.col("b")) | (F.col("_a.snapshot_id") < F.col("_b.snapshot_id")))
+                 .select(ids[0].alias("snapshot_a"), ids[1].alias("snapshot_b"), "similarity"))
 
 
 def missing_node_files(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Predict whether a cluster start step fails from setup and deployment history.
 
 Features are point-in-time: for every start step only setup answers and
-file snapshots dated strictly before its ``began_at`` count.  They are
-computed without pairing steps with history rows: steps, answers and
-snapshots of an account are merged into one time-ordered event stream and
+file snapshots dated strictly before its ``began_at`` count, and service
+steps that ended by then.  They are computed without pairing steps with
+history rows: all of an account are merged into one time-ordered event stream and
 bucketed running sums / last values give each step the state of the
 account just before it.
 
@@ -32,8 +32,13 @@ TRAIN_DIGITS = "01234567"
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
-    steps = (read_table(spark, root, "service_runs")
-             .filter((F.col("script") == "start") & F.col("exit_code").isNotNull())
+    runs = read_table(spark, root, "service_runs").filter(F.col("exit_code").isNotNull())
+    # A step ends after it began, so it is never part of its own history.
+    ended = runs.filter(F.col("ended_at").isNotNull()).select(
+        "account", F.greatest("ended_at", F.col("began_at") + F.expr("INTERVAL 0.000001 SECOND")).alias("t"), F.lit(3).alias("kind"),
+        (F.col("script") == "start").cast("double").alias("e_start"), (F.col("exit_code") != 0).cast("double").alias("e_failed"),
+        F.col("service").alias("e_service"))
+    steps = (runs.filter(F.col("script") == "start")
              .select("account", F.col("began_at").alias("t"), F.lit(2).alias("kind"),
                      "entry_id", "node", "service", "step",
                      (F.col("exit_code") != 0).cast("double").alias("label")))
@@ -44,10 +49,10 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
         F.size("workers").cast("double").alias("a_workers"),
         F.when(F.col("valid"), F.col("master")).alias("a_master"),
         (F.col("master_raw") != F.col("master")).cast("double").alias("a_messy"))
-    nf = read_table(spark, root, "node_files").dropDuplicates(["snapshot_id"])
+    nf = read_table(spark, root, "node_files")
     lines = lines_of("text")
     f = nf.select(
-        "account", F.col("collected_at").alias("t"), F.lit(1).alias("kind"),
+        "snapshot_id", "account", F.col("collected_at").alias("t"), F.lit(1).alias("kind"),
         F.col("text").isNull().cast("double").alias("f_null"),
         (F.col("text") == "").cast("double").alias("f_empty"),
         F.coalesce(F.col("text").contains("\r"), F.lit(False)).cast("double").alias("f_crlf"),
@@ -58,22 +63,25 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
          .alias("f_long"),
         F.coalesce(F.col("text").rlike("[A-Z_]{4,}_HOST|<SPARK_MASTER|:PORT|NAMENODE"), F.lit(False))
          .cast("double").alias("f_placeholder"),
-        F.coalesce(F.length("text"), F.lit(0)).cast("double").alias("f_len"))
-    return steps.unionByName(a, allowMissingColumns=True).unionByName(f, allowMissingColumns=True)
+        F.coalesce(F.length("text"), F.lit(0)).cast("double").alias("f_len")).dropDuplicates(["snapshot_id"]).drop("snapshot_id")
+    history = a.unionByName(f, allowMissingColumns=True).unionByName(ended, allowMissingColumns=True)
+    return steps.unionByName(history, allowMissingColumns=True)
 
 
 FEATURES = ["n_runs", "n_invalid", "share_invalid", "last_span", "last_workers", "n_messy",
             "hours_since_answer", "hours_since_first_answer", "n_files", "share_null", "share_empty",
             "share_crlf", "share_nofinal", "share_nonascii", "n_long", "n_placeholder",
-            "mean_len", "hours_since_file", "master_is_node", "service_ix", "step_ix"]
+            "mean_len", "hours_since_file", "master_is_node", "service_ix", "step_ix",
+            "n_starts", "failure_rate", "already_up"]
+SERVICES = ["dfs", "yarn", "spark"]
 
 
 def step_features(spark: SparkSession, root: str) -> DataFrame:
     """One row per start step (exit code known) with point-in-time features.
 
     Running sums and last values come from bucketed ordered scans over the
-    merged event stream (steps sort before history rows of the same
-    instant, so only strictly earlier history counts).
+    merged event stream (steps sort before answers and files of the same
+    instant, so only strictly earlier ones count, and after steps that end then).
     """
     ev = _events(spark, root).withColumn("_us", epoch_us(F.col("t"))) \
                              .withColumn("_kd", -F.col("kind"))
@@ -84,10 +92,14 @@ def step_features(spark: SparkSession, root: str) -> DataFrame:
     flags = ["f_null", "f_empty", "f_crlf", "f_nofinal", "f_nonascii", "f_long", "f_placeholder", "f_len"]
     sums = {"n_runs": is_a, "n_invalid": is_a * (1 - F.coalesce("a_valid", F.lit(1.0))),
             "n_messy": F.coalesce("a_messy", F.lit(0.0)), "n_files": is_f,
+            "n_starts": F.coalesce("e_start", F.lit(0.0)),
+            "_n_failed": F.coalesce(F.col("e_start") * F.col("e_failed"), F.lit(0.0)),
             **{"_" + c: F.coalesce(c, F.lit(0.0)) for c in flags}}
+    # The last step that went well tells whether a service is up.
+    up = {f"_up_{s}": F.when((F.col("e_service") == s) & (F.col("e_failed") == 0), F.col("e_start")) for s in SERVICES}
     x = scan(ev, ["account"], order, sums=sums, forward={
         "last_span": F.col("a_span"), "last_workers": F.col("a_workers"), "_master": F.col("a_master"),
-        "_last_a": F.when(F.col("kind") == 0, F.col("_us")), "_last_f": F.when(F.col("kind") == 1, F.col("_us"))})
+        "_last_a": F.when(F.col("kind") == 0, F.col("_us")), "_last_f": F.when(F.col("kind") == 1, F.col("_us")), **up})
     first_a = ev.filter(F.col("kind") == 0).groupBy("account").agg(F.min("_us").alias("_first_us"))
     steps = x.filter(F.col("kind") == 2).join(first_a, "account", "left").withColumn(
         "_first_a", F.when(F.col("_first_us") < F.col("_us"), F.col("_first_us")))
@@ -111,7 +123,9 @@ def step_features(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_master") == F.col("node")).cast("double").alias("master_is_node"),
         F.when(F.col("service") == "dfs", 0.0).when(F.col("service") == "yarn", 1.0)
          .otherwise(2.0).alias("service_ix"),
-        F.col("step").cast("double").alias("step_ix"))
+        F.col("step").cast("double").alias("step_ix"),
+        "n_starts", ((F.col("_n_failed") + 1) / (F.col("n_starts") + 10)).alias("failure_rate"),
+        F.coalesce(*[F.when(F.col("service") == s, F.col(f"_up_{s}")) for s in SERVICES]).alias("already_up"))
 
 
 def start_failure_model(spark: SparkSession, root: str) -> DataFrame:

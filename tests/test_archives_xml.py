@@ -80,6 +80,9 @@ def test_inspect_xml():
                         ("<?xml version='1.0' encoding='ISO-8859-1'?><a><property><value>é</value></property></a>", "é")]:
         found = inspect_xml(good)
         assert found["reason"] is None and found["props"][0]["value"] == value, good
+    # A made-up file whose last property is left open, with a comment after the root.
+    left_open = inspect_xml("<a><property><name>n</name></property><property><value> 1 </value></a> <!-- </b> -->\n")
+    assert left_open == {"reason": "malformed", "props": [{"name": "n", "value": None}, {"name": None, "value": "1"}]}
     # Made-up bad documents.
     for bad in ["<a><b></a>", "<a/><b/>", "<a>\x01</a>", "text only"]:
-        assert inspect_xml(bad)["reason"] == "malformed", bad
+        assert inspect_xml(bad) == {"reason": "malformed", "props": None}, bad
