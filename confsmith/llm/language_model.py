@@ -1,31 +1,38 @@
 """Text scores of a backoff language model that runs as a weighted automaton.
 
-N-gram counts over all training texts are summed by Spark.  N-grams seen at
-least once per million words become states and arcs of the automaton, so it
-holds a million arcs per order at most, whatever the size of the corpus, and
-goes to every task.  All rarer words are arcs of the root state alone.  Their
-counts stay distributed: a text lists its rare words, and one join adds what
-they weigh.
+N-gram counts over all training texts are summed by Spark.  Every n-gram seen
+at least twice belongs to the model, and so does every word.  Those seen at
+least once per million words become states and arcs of the automaton, which
+goes to every task.  All rarer ones stay in a distributed table: a text lists
+its rare n-grams, and one join adds what they weigh.
 
 Probabilities are smoothed by absolute discounting with interpolation: a state
 takes a discount off each arc it keeps and passes the freed weight on along
-its failure arc to the next shorter history.
+its failure arc to the next shorter history.  The score of a text is therefore
+a sum over the n-grams in it.  Each adds what it changes against its own
+ending, and what failing from it costs, so it does not matter which of them
+the automaton holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from confsmith.llm.batches import with_text_columns
-from confsmith.llm.words import Words, mix, slices, split_words, window_hashes
+from confsmith.llm.words import Words, mix, slices, split_words
 
 ORDER = 3
+#: Pairs and longer n-grams seen less often are not part of the model.
+LEAST_COUNT = 2
+#: Share of all words from which an n-gram is held by the automaton.
 LEAST_SHARE = 1e-6
 #: The token that ends each text.
 END = np.uint64(0x5EED0FEEDBACC0DE)
@@ -41,14 +48,19 @@ def text_tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, offset
 
 
-def gram_hashes(tokens: np.ndarray, offset: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(index of the last token, hash) of the n-grams that lie inside one text."""
-    if size == 1:
-        return np.arange(len(tokens)), tokens
-    text = np.repeat(np.arange(len(offset) - 1), np.diff(offset))
-    last = np.arange(size - 1, len(tokens))
-    inside = text[last] == text[last - size + 1] if len(last) else np.zeros(0, bool)
-    return last[inside], mix(window_hashes(tokens, size)[inside] + np.uint64(size))
+def join_hashes(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams from those of all but the last and all but the first word."""
+    return mix(head * np.uint64(0x9E3779B97F4A7C15) + tail)
+
+
+def gram_hashes(tokens: np.ndarray, offset: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order``: where n-grams inside one text end, and the hash of the n-gram at each token."""
+    place = np.arange(len(tokens)) - np.repeat(offset[:-1], np.diff(offset))
+    found = [(np.arange(len(tokens)), tokens)]
+    for size in range(2, order + 1):
+        shorter = found[-1][1]
+        found.append((np.flatnonzero(place >= size - 1), np.r_[shorter[:1], join_hashes(shorter[:-1], shorter[1:])]))
+    return found
 
 
 def member(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -59,31 +71,74 @@ def member(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(sorted_values[at] == values, at, -1)
 
 
-def count_grams(docs: DataFrame, size: int, frequent: dict[int, np.ndarray]) -> DataFrame:
-    """(gram, n) of the n-grams whose words and shorter n-grams are all frequent; of all words for size 1."""
-    known = docs.sparkSession.sparkContext.broadcast(frequent)
-
+def count_words(docs: DataFrame) -> DataFrame:
+    """(gram, n) of all words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=COUNT_BYTES):
-            tokens, offset = text_tokens(split_words(batch.column("text"), lower=True))
-            last, grams = gram_hashes(tokens, offset, size)
-            if size > 1:
-                shorter = np.zeros(len(tokens), bool)
-                at, parts = gram_hashes(tokens, offset, size - 1)
-                shorter[at] = member(known.value[size - 1], parts) >= 0
-                grams = grams[shorter[last] & shorter[last - 1]]
-            grams, n = np.unique(grams, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+            words, n = np.unique(text_tokens(split_words(batch.column("text"), lower=True))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["gram", "n"])
 
     return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def count_grams(docs: DataFrame, order: int) -> DataFrame:
+    """(size, head, tail, n) of the longer n-grams of the model; head and tail lack the last and the first word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=COUNT_BYTES):
+            found = gram_hashes(*text_tokens(split_words(batch.column("text"), lower=True)), order)
+            for size, ((_, shorter), (last, grams)) in enumerate(zip(found, found[1:]), 2):
+                _, where, n = np.unique(grams[last], return_index=True, return_counts=True)
+                at = last[where]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), size, np.int32)), pa.array(shorter[at - 1].view(np.int64)),
+                                                  pa.array(shorter[at].view(np.int64)), pa.array(n)], ["size", "head", "tail", "n"])
+
+    counted = docs.select("text").mapInArrow(run, "size int, head long, tail long, n long")
+    return counted.groupBy("size", "head", "tail").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
+
+
+def _with_hashes(grams: DataFrame) -> DataFrame:
+    """``grams`` with ``gram``, the hash that follows from head and tail."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            head, tail = (batch.column(c).to_numpy().view(np.uint64) for c in ("head", "tail"))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(join_hashes(head, tail).view(np.int64))],
+                                             [*batch.schema.names, "gram"])
+
+    return grams.mapInArrow(run, "head long, tail long, n long, gram long")
+
+
+def smooth(words: DataFrame, grams: DataFrame, order: int, total: int, discount: float) -> list[DataFrame]:
+    """For each length, (gram, head, tail, n, p, freed, weight) of the model's n-grams.
+
+    ``p`` is the probability of the last word after the others, ``freed`` what
+    the n-gram as a history leaves to shorter ones (1 if nothing extends it), and
+    ``weight`` what each occurrence adds to the log10 score of a text.
+    """
+    kept = grams.groupBy(F.col("head").alias("gram")).agg(F.sum(F.col("n") - discount).alias("mass"))
+    freed = F.when(F.col("mass").isNull(), 1.0).otherwise(F.greatest(1 - F.col("mass") / F.col("n"), F.lit(1e-9)))
+    none = F.lit(None).cast("long")
+    levels = [words.join(kept, "gram", "left").select("gram", none.alias("head"), none.alias("tail"), "n", ((F.col("n") - discount) / total).alias("p"),
+                                                      freed.alias("freed")).withColumn("weight", F.log10("p") + F.log10("freed")).checkpoint()]
+    for size in range(2, order + 1):
+        own = _with_hashes(grams.filter(F.col("size") == size).select("head", "tail", "n"))
+        head = levels[-1].select(F.col("gram").alias("head"), F.col("n").alias("n_head"), F.col("freed").alias("freed_head"))
+        tail = levels[-1].select(F.col("gram").alias("tail"), F.col("p").alias("p_tail"))
+        lower = F.col("freed_head") * F.col("p_tail")
+        own = own.join(head, "head").join(tail, "tail").withColumn("lower", lower).withColumn(
+            "p", (F.col("n") - discount) / F.col("n_head") + F.col("lower"))
+        own = own.join(kept, "gram", "left").withColumn("freed", freed) if size < order else own.withColumn("freed", F.lit(1.0))
+        levels.append(own.select("gram", "head", "tail", "n", "p", "freed", (F.log10("p") - F.log10("lower") + F.log10("freed")).alias("weight"))
+                      .checkpoint())
+    return levels
+
+
 @dataclass
 class Automaton:
     """States are histories by number, 0 being the empty one.
 
     ``arc[state, word]`` is (next state, log10 probability); a state without an
     arc for the word fails to ``shorter[state]`` at the cost ``backoff[state]``.
+    ``words`` and ``longer`` are the sorted hashes of the n-grams it holds, by length.
     """
 
     words: np.ndarray
@@ -91,6 +146,7 @@ class Automaton:
     total: int
     vocabulary: int
     discount: float
+    longer: list[np.ndarray] = field(default_factory=list)
     arc: dict[tuple[int, int], tuple[int, float]] = field(default_factory=dict)
     shorter: list[int] = field(default_factory=lambda: [0])
     backoff: list[float] = field(default_factory=lambda: [0.0])
@@ -109,96 +165,48 @@ class Automaton:
         return total
 
 
-@dataclass
-class GramTable:
-    """Frequent n-grams of one length, sorted by hash."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-
-
-def build_automaton(tables: dict[int, GramTable], spelled: dict[int, np.ndarray], total: int, vocabulary: int,
-                    discount: float) -> Automaton:
-    """Smooth the counts of frequent n-grams into states and arcs.
-
-    ``spelled[n]`` has a row of word numbers for each n-gram of length n.
-    """
-    ones = tables[1]
-    automaton = Automaton(ones.hashes, ones.counts, total, vocabulary, discount)
-    probability = {(w,): (c - discount) / total for w, c in enumerate(ones.counts.tolist())}
-    count = {(w,): c for w, c in enumerate(ones.counts.tolist())}
-    freed: dict[tuple, float] = {}
-    for size in sorted(spelled)[1:]:
-        rows = list(map(tuple, spelled[size].tolist()))
-        counts = tables[size].counts.tolist()
-        kept: dict[tuple, float] = {}
-        for gram, n in zip(rows, counts):
-            kept[gram[:-1]] = kept.get(gram[:-1], 0.0) + n - discount
-        freed |= {history: max(1 - mass / count[history], 1e-9) for history, mass in kept.items()}
-        for gram, n in zip(rows, counts):
-            count[gram] = n
-            probability[gram] = (n - discount) / count[gram[:-1]] + freed[gram[:-1]] * probability[gram[1:]]
+def build_automaton(levels: list[pd.DataFrame], total: int, vocabulary: int, discount: float) -> Automaton:
+    """States and arcs from the frequent n-grams of each length, as ``smooth`` returns them."""
+    levels = [rows.assign(gram=rows["gram"].to_numpy(np.int64).view(np.uint64)).sort_values("gram") for rows in levels]
+    hashes = [rows["gram"].to_numpy() for rows in levels]
+    automaton = Automaton(hashes[0], levels[0]["n"].to_numpy(np.int64), total, vocabulary, discount, hashes[1:])
+    spelled = [[(word,) for word in range(len(hashes[0]))]]
+    for rows, shorter in zip(levels[1:], hashes):
+        head, tail = (member(shorter, rows[c].to_numpy(np.int64).view(np.uint64)).tolist() for c in ("head", "tail"))
+        spelled.append([spelled[-1][h] + spelled[-1][t][-1:] for h, t in zip(head, tail)])
     # Histories that were extended are states; they fail to their longest proper ending that is one.
-    number = {(): 0} | {history: k for k, history in enumerate(sorted(freed, key=len), 1)}
+    number = {(): 0}
+    for grams, rows in zip(spelled, levels):
+        for gram, freed in zip(grams, rows["freed"].tolist()):
+            if freed < 1:
+                number[gram] = len(number)
+                automaton.backoff.append(float(np.log10(freed)))
 
     def state(history: tuple) -> int:
         while history not in number:
             history = history[1:]
         return number[history]
 
-    for history in list(number)[1:]:
-        automaton.shorter.append(state(history[1:]))
-        automaton.backoff.append(float(np.log10(freed[history])))
-    longest = max(spelled)
-    for gram, p in probability.items():
-        automaton.arc[number[gram[:-1]], gram[-1]] = state(gram if len(gram) < longest else gram[1:]), float(np.log10(p))
+    automaton.shorter += [state(history[1:]) for history in list(number)[1:]]
+    for grams, rows in zip(spelled, levels):
+        for gram, p in zip(grams, np.log10(rows["p"].to_numpy(float)).tolist()):
+            automaton.arc[number[gram[:-1]], gram[-1]] = state(gram), p
     return automaton
 
 
-def _spell(docs: DataFrame, tables: dict[int, GramTable]) -> dict[int, np.ndarray]:
-    """The word numbers of each frequent n-gram, found again in the texts that hold it."""
-    known = docs.sparkSession.sparkContext.broadcast({n: t.hashes for n, t in tables.items()})
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = {n: np.zeros(len(h), bool) for n, h in known.value.items()}
-        for batch in slices(batches, most=COUNT_BYTES):
-            tokens, offset = text_tokens(split_words(batch.column("text"), lower=True))
-            for size in sorted(known.value)[1:]:
-                last, grams = gram_hashes(tokens, offset, size)
-                at = member(known.value[size], grams)
-                at, where = np.unique(at, return_index=True)
-                new = (at >= 0) & ~met[size][at]
-                at, where = at[new], last[where[new]]
-                met[size][at] = True
-                words = np.stack([member(known.value[1], tokens[where - k]) for k in range(size - 1, -1, -1)], 1)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), size)), pa.array(at), pa.array(
-                    list(words.astype(np.int64)), pa.list_(pa.int64()))], ["size", "gram", "words"])
-
-    spelled = docs.select("text").mapInArrow(run, "size long, gram long, words array<long>")
-    rows = spelled.groupBy("size", "gram").agg(F.min("words").alias("words")).toPandas()
-    result = {1: np.arange(len(tables[1].hashes))[:, None]}
-    for size in sorted(tables)[1:]:
-        own = rows[rows["size"] == size].sort_values("gram")
-        result[size] = np.array(own["words"].tolist(), np.int64).reshape(-1, size)
-    return result
-
-
 def train(docs: DataFrame, order: int = ORDER, least_share: float = LEAST_SHARE) -> tuple[Automaton, DataFrame]:
-    """The automaton of the frequent n-grams, and (gram, n) of every word."""
-    words = count_grams(docs, 1, {}).checkpoint()
+    """The automaton of the frequent n-grams, and (gram, n, weight) of the rarer ones; ``n`` is null unless it is a word."""
+    words = count_words(docs).checkpoint()
     sums = words.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     total, vocabulary, once, twice = (int(x or 0) for x in sums)
-    discount = once / (once + 2 * twice) if once else 0.5
-    least = max(2, least_share * total)
-    tables: dict[int, GramTable] = {}
-    for size in range(1, order + 1):
-        counted = words if size == 1 else count_grams(docs, size, {n: t.hashes for n, t in tables.items()})
-        # At most 1 / least_share n-grams can reach this share of all words.
-        rows = counted.filter(F.col("n") >= least).toPandas()
-        hashes = rows["gram"].to_numpy(np.int64).view(np.uint64)
-        by_hash = np.argsort(hashes)
-        tables[size] = GramTable(hashes[by_hash], rows["n"].to_numpy(np.int64)[by_hash])
-    return build_automaton(tables, _spell(docs, tables), total, vocabulary, min(discount, 0.95)), words
+    discount = min(once / (once + 2 * twice), 0.95) if once else 0.5
+    least = max(LEAST_COUNT, least_share * total)
+    levels = smooth(words, count_grams(docs, order).checkpoint(), order, max(total, 1), discount)
+    # At most 1 / least_share n-grams of a length can reach this share of all words.
+    automaton = build_automaton([level.filter(F.col("n") >= least).toPandas() for level in levels], total, vocabulary, discount)
+    rare = [level.filter(F.col("n") < least).select("gram", F.col("n") if k == 0 else F.lit(None).cast("long").alias("n"), "weight")
+            for k, level in enumerate(levels)]
+    return automaton, reduce(DataFrame.union, rare)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -212,10 +220,12 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER, least_
     unknown and both scores are 0.  Repeated rows are scored alike; columns of
     ``docs`` with the added names are replaced.
     """
-    automaton, words = train(training, order, least_share)
+    automaton, rarer = train(training, order, least_share)
     model = docs.sparkSession.sparkContext.broadcast(vars(automaton))
     total, vocabulary, discount = automaton.total, automaton.vocabulary, automaton.discount
     base_total = total + vocabulary + 1
+    # The model gives all unknown words the weight that discounting freed.
+    unknown = discount * vocabulary / total if total else 1.0
 
     def start():
         scorer = Automaton(**model.value)
@@ -229,24 +239,30 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER, least_
             known, plain, gone = (s[offset[1:]] - s[offset[:-1]] for s in sums)
             numbers = at.tolist()
             scores = [scorer.score(numbers[a:z]) for a, z in zip(offset[:-1].tolist(), offset[1:].tolist())]
-            ends = np.r_[0, np.cumsum(gone)]
-            return [pa.array(np.diff(offset)), pa.array(known.astype(np.int64)), pa.array(plain), pa.array(scores, pa.float64()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[rare].view(np.int64)))]
+            # Rare n-grams of each text, those of one text behind each other.
+            grams = [(last[out], hashes[last[out]]) for (last, hashes), held in zip(gram_hashes(tokens, offset, order), [scorer.words, *scorer.longer])
+                     for out in [member(held, hashes[last]) < 0]]
+            last, hashes = (np.concatenate(x) for x in zip(*grams))
+            by_place = np.argsort(last, kind="stable")
+            ends = np.searchsorted(last[by_place], offset)
+            # Rare words count as unknown here; the join adds what the known ones weigh more.
+            return [pa.array(np.diff(offset)), pa.array(known.astype(np.int64)), pa.array(plain - gone * np.log10(base_total)),
+                    pa.array(np.array(scores) + gone * np.log10(unknown), pa.float64()),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[by_place].view(np.int64)))]
         return score
 
     added = ["n_tokens", "n_known", "base_score", "score"]
     scored = with_text_columns(docs, "n_tokens long, n_known long, base_score double, score double, _rare array<long>",
                                start, drop=["text", "train_tokens", "_row"])
     kept = [c for c in scored.columns if c not in (*added, "_rare")]
-    rows = scored.withColumn("_row", F.monotonically_increasing_id()).select("*", F.explode_outer("_rare").alias("_gram")).drop("_rare")
-    found = rows.join(words.select(F.col("gram").alias("_gram"), F.col("n").alias("_n")), "_gram", "left")
-    # Without a count the word is unknown: the model gives all unknown words the weight that discounting freed.
-    count = F.col("_n")
-    unknown = discount * vocabulary / total if total else 1.0
-    weight = F.when(F.col("_gram").isNull(), 0.0).otherwise(F.log10(F.coalesce((count - discount) / max(total, 1), F.lit(unknown))))
-    plain = F.when(F.col("_gram").isNull(), 0.0).otherwise(F.log10((F.coalesce(count, F.lit(0)) + 1) / F.lit(float(base_total))))
-    first = [F.first(F.col(f"`{c}`")).alias(c) for c in (*kept, *added)]
-    summed = found.groupBy("_row").agg(*first, F.count("_n").alias("_found"), F.sum(weight).alias("_weight"), F.sum(plain).alias("_plain"))
+    # The first rare n-gram of a text carries the other columns.
+    rows = scored.withColumn("_row", F.monotonically_increasing_id()).select("*", F.posexplode_outer("_rare").alias("_at", "_gram"))
+    carried = [F.when(F.coalesce("_at", F.lit(0)) == 0, F.struct(*[F.col(f"`{c}`") for c in (*kept, *added)])).alias("_text")]
+    found = rows.select("_row", "_gram", *carried).join(rarer.select(F.col("gram").alias("_gram"), "n", "weight"), "_gram", "left")
+    word = F.col("n").isNotNull()
+    more = F.coalesce(F.col("weight") - F.when(word, F.lit(float(np.log10(unknown)))).otherwise(0.0), F.lit(0.0))
+    summed = found.groupBy("_row").agg(F.first("_text", ignorenulls=True).alias("_text"), F.count("n").alias("_found"), F.sum(more).alias("_weight"),
+                                       F.sum(F.when(word, F.log10(F.col("n") + 1)).otherwise(0.0)).alias("_plain")).select("_text.*", "_found", "_weight", "_plain")
     return summed.select(*[F.col(f"`{c}`") for c in kept], "n_tokens", (F.col("n_known") + F.col("_found")).alias("n_known"),
                          F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + F.col("_plain")).alias("base_score"),
                          (F.col("score") + F.col("_weight")).alias("score"))

@@ -162,6 +162,14 @@ def test_language_model(docs, texts, nothing):
     assert language_model.score_texts(nothing, nothing).count() == 0
 
 
+def test_scores_do_not_depend_on_what_the_automaton_holds(docs):
+    training = docs.filter("doc_id % 3 > 0")
+    whole, split, none = ({r["doc_id"]: (r["n_known"], r["base_score"], r["score"]) for r in language_model.score_texts(
+        docs, training, least_share=share).collect()} for share in (0, 0.002, 1))
+    for i, expected in whole.items():
+        assert split[i] == pytest.approx(expected) and none[i] == pytest.approx(expected)
+
+
 def test_automaton_probabilities_sum_to_one(docs):
     model, _ = language_model.train(docs, order=3, least_share=0)
     rare = 1 - sum((c - model.discount) / model.total for c in model.word_counts.tolist())
