@@ -145,27 +145,26 @@ def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE, min_texts
     """``docs`` with text statistics, ``base_failed``, ``distance`` and ``kept``.
 
     A text is compared with its language and source if they have at least
-    ``min_texts`` different statistics, else with its language, and if that has
+    ``min_texts`` different texts, else with its language, and if that has
     too few as well only the plain limits hold and ``distance`` is null.  A null
     language or source is a group of its own; a null or empty text fails the
     limits.  Copies count once in the estimates and are judged alike.  Columns of
     ``docs`` with the added names are replaced.
     """
     checkpoint_root(docs.sparkSession)
-    added = {"base_failed", "distance", "kept", "_own", "_language"}
+    added = {"base_failed", "distance", "kept", "_own", "_language", "_copy"}
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added])
-    measured = with_text_columns(docs, STATISTICS, lambda: text_statistics, drop=() if with_text else ("text",))
+    measured = with_text_columns(docs.withColumn("_copy", F.xxhash64("text")), STATISTICS, lambda: text_statistics, drop=() if with_text else ("text",))
     options = {"ignoreNullFields": "false"}
     measured = (measured
                 .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
                 .withColumn("_own", F.to_json(F.struct("lang", "source"), options))
                 .withColumn("_language", F.to_json(F.struct("lang"), options)))
     x = _features()
-    # Texts with equal counts are taken for copies.
-    counts = ["n_words", "word_chars", "n_symbols", "n_repeat_words", "n_capitals", "n_line_words"]
-    narrow = measured.filter(~F.col("base_failed")).select("_own", "_language", *counts).distinct()
-    vectors = (narrow.select("_own", "_language", *[c.alias(f"x{i}") for i, c in enumerate(x)]).select(F.explode(F.array("_own", "_language")).alias("group"), *[f"x{i}" for i in range(SIZE)])
-               .checkpoint())
+    # Copies have equal hashes; different texts all count, also those with equal counts.
+    groups = F.explode(F.array("_own", "_language")).alias("group")
+    vectors = (measured.filter(~F.col("base_failed")).select(groups, "_copy", *[c.alias(f"x{i}") for i, c in enumerate(x)])
+               .dropDuplicates(["group", "_copy"]).drop("_copy").checkpoint())
     usual = usual_statistics(vectors).filter(F.col("texts") >= min_texts).checkpoint()
     for key in ("_own", "_language"):
         estimate = usual.select(F.col("group").alias(key), F.struct("centre", "precision", "scale").alias(f"_usual{key}"))
@@ -174,4 +173,4 @@ def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE, min_texts
               .select("*", "_usual.*")
               .withColumn("distance", F.sqrt(_squared_distance(x) / F.col("scale")))
               .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True))))
-    return judged.drop("_own", "_language", "_usual_own", "_usual_language", "_usual", "centre", "precision", "scale")
+    return judged.drop("_own", "_language", "_copy", "_usual_own", "_usual_language", "_usual", "centre", "precision", "scale")

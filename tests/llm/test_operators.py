@@ -86,6 +86,17 @@ def test_outliers_are_rejected_and_clean_texts_kept(spark):
     assert {x["doc_id"] for x in judged.filter("kept").collect()} == set(range(300))
 
 
+def test_different_texts_with_equal_counts_all_set_what_is_usual(spark):
+    """The texts are made up; most have equal counts, 150 hold ever more marks, and the last is mostly marks."""
+    r = random.Random(5)
+    plain = lambda k: " ".join("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(k))
+    texts = [plain(60) for _ in range(1200)] + [f"{plain(60)} {'#' * (2 * k + 1)}" for k in range(150)] + [f"{plain(60)} {'#' * 250}"]
+    rows = [(i, t, "en", None) for i, t in enumerate(texts)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    kept = {x["doc_id"] for x in judged.filter("kept").collect()}
+    assert kept >= set(range(1200)) and 1350 not in kept
+
+
 def test_url_rules(spark):
     urls = ["http://a.com/x", "https://EXAMPLE.com/en/1?q", "https://www.example.com/en/1", "http://b.net/es/", "http://b.net/es", None,
             "nothing", "http://com", "http://x.org/Free-Download/1", "http://x.org/casinos", "http://casino.org#a", "http://notcom/", "http://a.com/x"]
