@@ -40,8 +40,14 @@ def order_by_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as SentencePiece ids in place of texts."""
-    return encode_texts(docs, tokenizer_path("piece_bpe_32k.model"))
+    """Documents as SentencePiece ids in place of texts; ordered by ``part`` and ``part_row`` they are in training order.
+
+    Files are read in any order, so the order in which ``docs`` was written is kept as the number of each row's file and its row there.
+    """
+    # A task that writes several files numbers them at the end of their names.
+    task, file = (F.regexp_extract("_metadata.file_name", r"^part-(\d+)-.*-c(\d+)", k).cast("long") for k in (1, 2))
+    placed = docs.select("*", (1_000_000 * task + file).alias("part"), F.col("_metadata.row_index").alias("part_row"))
+    return encode_texts(placed, tokenizer_path("piece_bpe_32k.model"))
 
 
 STAGES = [

@@ -15,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from confsmith.llm import (language_model, near_duplicates, near_vectors, personal_data, quality_rules, repeated_passages,
                            sentence_pieces, source_mix, token_counts, url_rules)
 from confsmith.llm.queries import SITES
@@ -121,6 +122,20 @@ def test_sources_never_stray_a_block_from_their_share(spark, nothing):
     assert source_mix.mix_sources(nothing).count() == 0
 
 
+def test_encoded_documents_keep_the_order_of_the_mix(spark, tmp_path):
+    rows = [(i, f"text {i} " * (1 + i % 50), f"s{i % 3}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    expected = [r["doc_id"] for r in source_mix.mix_sources(docs).orderBy("slot", "place").collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        corpus_pipeline.order_by_mix(spark, docs, "").write.parquet(f"{tmp_path}/mixed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "mixed").glob("part-*"))) > 1
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    assert [r["doc_id"] for r in encoded.orderBy("part", "part_row").collect()] == expected
+
+
 def test_near_duplicates(docs, texts, nothing):
     sets = {}
     for i, t in texts.items():
