@@ -71,9 +71,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents as SentencePiece ids."""
+    """The documents as SentencePiece ids, with a digest of what these decode to and whether it is the document."""
     docs = _documents(spark, folder).select("doc_id", "text")
-    return encode_texts(docs, tokenizer_path("piece_bpe_32k.model"))
+    return encode_texts(docs, tokenizer_path("piece_bpe_32k.model"), decode=True)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ ending at each position does.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -170,26 +171,49 @@ class TextEncoder:
         return ends[np.searchsorted(start, offset)], self.pieces[at]
 
 
-def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
+class PieceDecoder:
+    """Spells columns of piece ids."""
+
+    def __init__(self, model: bytes):
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.surface = np.array([bytes([int(library.id_to_piece(i)[3:-1], 16)]) if library.is_byte(i)
+                                 else library.id_to_piece(i).replace(MARK, " ").encode() for i in range(library.get_piece_size())], object)
+
+    def __call__(self, offset: np.ndarray, pieces: np.ndarray) -> list[str]:
+        """The text of each run of ids."""
+        parts = self.surface[pieces].tolist()
+        # The first character is the mark that encoding put there.
+        return [b"".join(parts[a:z])[1:].decode(errors="replace") for a, z in zip(offset[:-1].tolist(), offset[1:].tolist())]
+
+
+def encode_texts(docs: DataFrame, model_file: str, decode: bool = False) -> DataFrame:
     """``docs`` with ``n_pieces`` and ``pieces`` (an array of ids) in place of ``text``.
 
     ``model_file`` is a byte-pair SentencePiece model with the identity
     normalization; it is read where the job starts and sent along.  Null and
-    empty texts have an empty array.  Repeated rows are encoded alike; columns
-    with the added names are replaced.
+    empty texts have an empty array.  With ``decode``, the pieces are decoded
+    again: ``decoded_sha256`` is the digest of the text they spell, and
+    ``round_trip`` whether it is the given one (a null counts as empty).
+    Repeated rows are encoded alike; columns with the added names are replaced.
     """
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def start():
-        encoder = TextEncoder(model.value)
+        encoder, decoder = TextEncoder(model.value), PieceDecoder(model.value) if decode else None
 
         def encode(texts: pa.Array) -> list[pa.Array]:
             offset, pieces = encoder(texts)
-            return [pa.array(np.diff(offset)), pa.ListArray.from_arrays(pa.array(offset, pa.int32()), pa.array(pieces))]
+            columns = [pa.array(np.diff(offset)), pa.ListArray.from_arrays(pa.array(offset, pa.int32()), pa.array(pieces))]
+            if decoder:
+                decoded = decoder(offset, pieces)
+                columns += [pa.array([hashlib.sha256(t.encode()).hexdigest() for t in decoded], pa.string()),
+                            pa.array([a == (b or "") for a, b in zip(decoded, texts.to_pylist())], pa.bool_())]
+            return columns
         return encode
 
-    return with_text_columns(docs, "n_pieces long, pieces array<int>", start, drop=["text"])
+    added = "n_pieces long, pieces array<int>" + ", decoded_sha256 string, round_trip boolean" * decode
+    return with_text_columns(docs, added, start, drop=["text"])
 
 
 def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -198,17 +222,12 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
         model = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def start():
-        library = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        surface = np.array([library.id_to_piece(i).replace(MARK, " ").encode() for i in range(library.get_piece_size())],
-                           object)
-        for i in range(len(surface)):
-            if library.is_byte(i):
-                surface[i] = bytes([int(library.id_to_piece(i)[3:-1], 16)])
+        decoder = PieceDecoder(model.value)
 
         def decode(pieces: pa.Array) -> list[pa.Array]:
-            # The first character is the mark that encoding put there.
-            return [pa.array([None if p is None else b"".join(surface[p])[1:].decode(errors="replace")
-                              for p in pieces.to_pylist()], pa.string())]
+            offset = np.r_[0, np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(pieces), 0), np.int64))]
+            texts = decoder(offset, np.asarray(pieces.flatten(), np.int64))
+            return [pa.array([t if given else None for t, given in zip(texts, pieces.is_valid().to_pylist())], pa.string())]
         return decode
 
     return with_text_columns(encoded, "text string", start, "pieces", drop=["pieces", "n_pieces"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from confsmith.llm import (language_model, near_duplicates, near_vectors, personal_data, quality_rules, repeated_passages,
+from confsmith.llm import (language_model, near_duplicates, near_vectors, personal_data, quality_rules, queries, repeated_passages,
                            sentence_pieces, source_mix, token_counts, url_rules)
 from confsmith.llm.queries import SITES
 
@@ -227,6 +227,13 @@ def test_pieces_equal_the_library_and_decode(spark):
     assert decoded == {i: (t or "").replace("▁", " ") for i, t in rows}
 
 
+def test_documents_are_encoded_and_decoded(spark, tmp_path):
+    texts = dict(enumerate(["Été  in the\n end ", None, "", "a ▁ mark", "漢🎉"]))
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: (r["decoded_sha256"], r["round_trip"]) for r in queries.document_pieces(spark, str(tmp_path)).collect()}
+    assert got == {i: (hashlib.sha256((t or "").replace("▁", " ").encode()).hexdigest(), "▁" not in (t or "")) for i, t in texts.items()}
+
+
 def test_passages(docs, texts, nothing):
     seen, expected = set(), {}
     for i in sorted(texts):
