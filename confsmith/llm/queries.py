@@ -21,6 +21,8 @@ from confsmith.llm.sentence_pieces import encode_texts
 from confsmith.llm.source_mix import mix_sources
 from confsmith.llm.token_counts import count_tokens
 from confsmith.llm.url_rules import DEFAULT_RULES, SiteRule, filter_urls
+from confsmith.llm.web_archives import archived_pages, write_archives
+from confsmith.session import scratch_dir
 
 #: Which sites to take and to leave; the longest entry that fits a URL decides.
 SITES = (SiteRule("allow", "com/"), SiteRule("block", "example.com/en/"), SiteRule("allow", "www.example.com/en/"),
@@ -97,3 +99,10 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", count("email"), count("ip"), count("card"), count("phone"),
                         F.sha2(span_text(F.col("base_spans")), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the pages to web archives and returns what these hold: the record of each page and its full payload's digest."""
+    pages, target = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html"), scratch_dir(spark, "web-archives")
+    write_archives(pages, target)
+    return archived_pages(spark, target)
