@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confsmith.operators.joins import join_small
+from confsmith.session import checkpoint_root
 
 RECORD_END = "\r\n\r\n"
 #: Equal payloads of fewer bytes are stored each time.
@@ -163,10 +164,12 @@ def archived_pages(spark: SparkSession, path: str, key_type: str = "long") -> Da
 
     ``refers_to`` is the key of the page that holds the payload of a revisit.
     """
+    checkpoint_root(spark)
+    # Without the payloads the records are small; they are kept, so that the archives are read once.
     records = read_records(spark, path).select(
         "record_id", "type", "concurrent_to", "payload_digest", F.octet_length("payload").cast("long").alias("bytes"),
         F.when(F.col("type") == "response", F.sha2("payload", 256)).alias("digest"),
-        F.when(F.col("type") == "metadata", F.col("payload").cast("string")).alias("fields"))
+        F.when(F.col("type") == "metadata", F.col("payload").cast("string")).alias("fields")).checkpoint()
     key = F.regexp_extract(F.col("metadata")[0]["fields"], r"key: ([^\r]*)", 1)
     pages = assemble_captures(records).select(
         F.when(key != "", key).cast(key_type).alias("page_id"), F.col("response.type").alias("record_type"),
