@@ -61,13 +61,16 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, n, other, other_n) for every two near words, both ways round, from distinct words with counts."""
-    signed = words.select("word", "n").mapInArrow(_sign, "word string, n long, signature long")
-    left, right = (signed.select("signature", F.col("word").alias(w), F.col("n").alias(n))
-                   for w, n in (("word", "n"), ("other", "other_n")))
+    signed = words.select("word", "n").mapInArrow(_sign, "word string, n long, signature long").repartition("signature")
+    other = signed.select(F.col("signature").alias("_same"), F.col("word").alias("other"), F.col("n").alias("other_n"))
+    # One edit leaves the first or the last letter; that is quicker to see than the number of edits.
     near = ((F.col("word") < F.col("other")) & (F.abs(F.length("word") - F.length("other")) <= 1)
+            & ((F.left("word", F.lit(1)) == F.left("other", F.lit(1))) | (F.right("word", F.lit(1)) == F.right("other", F.lit(1))))
             & (F.levenshtein("word", "other", 1) == 1))
-    pairs = left.join(right, (left["signature"] == right["signature"]) & near).select("word", "n", "other", "other_n").distinct()
-    return pairs.unionAll(pairs.select("other", "other_n", "word", "n"))
+    pairs = signed.join(other, (F.col("signature") == F.col("_same")) & near).select("word", "n", "other", "other_n").distinct()
+    there, back = (F.struct(*[F.col(c).alias(name) for c, name in zip(columns, pairs.columns)])
+                   for columns in (pairs.columns, ["other", "other_n", "word", "n"]))
+    return pairs.select(F.inline(F.array(there, back)))
 
 
 def _last_forms(forms: DataFrame) -> DataFrame:
