@@ -53,20 +53,23 @@ def signatures(words: pa.Array) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word once per signature, with its length and its first and last letter in one number (21 bits a letter)."""
     for batch in batches:
         signed = signatures(batch.column("word")).view(np.int64)
-        rows = batch.take(pa.array(np.repeat(np.arange(len(signed)), signed.shape[1])))
+        shapes = [len(w) << 42 | ord(w[:1] or "\0") << 21 | ord(w[-1:] or "\0") for w in batch.column("word").to_pylist()]
+        rows = batch.append_column("shape", pa.array(shapes, pa.int64())).take(pa.array(np.repeat(np.arange(len(signed)), signed.shape[1])))
         yield rows.append_column("signature", pa.array(signed.ravel()))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, n, other, other_n) for every two near words, both ways round, from distinct words with counts."""
-    signed = words.select("word", "n").mapInArrow(_sign, "word string, n long, signature long").repartition("signature")
-    other = signed.select(F.col("signature").alias("_same"), F.col("word").alias("other"), F.col("n").alias("other_n"))
-    # One edit leaves the first or the last letter; that is quicker to see than the number of edits.
-    near = ((F.col("word") < F.col("other")) & (F.abs(F.length("word") - F.length("other")) <= 1)
-            & ((F.left("word", F.lit(1)) == F.left("other", F.lit(1))) | (F.right("word", F.lit(1)) == F.right("other", F.lit(1))))
-            & (F.levenshtein("word", "other", 1) == 1))
+    signed = words.select("word", "n").mapInArrow(_sign, "word string, n long, shape long, signature long").repartition("signature")
+    other = signed.select(F.col("signature").alias("_same"), F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("shape").alias("_shape"))
+    # One edit leaves the first or the last letter; comparing numbers spares most words the count of edits.
+    differs = F.col("shape").bitwiseXOR(F.col("_shape"))
+    near = ((F.abs(F.shiftright("shape", 42) - F.shiftright("_shape", 42)) <= 1)
+            & ((differs.bitwiseAND(F.lit((1 << 21) - 1)) == 0) | (F.shiftright(differs, 21).bitwiseAND(F.lit((1 << 21) - 1)) == 0))
+            & (F.col("word") < F.col("other")) & (F.levenshtein("word", "other", 1) == 1))
     pairs = signed.join(other, (F.col("signature") == F.col("_same")) & near).select("word", "n", "other", "other_n").distinct()
     there, back = (F.struct(*[F.col(c).alias(name) for c, name in zip(columns, pairs.columns)])
                    for columns in (pairs.columns, ["other", "other_n", "word", "n"]))
