@@ -71,6 +71,22 @@ def latest_valid_runs(answers: DataFrame) -> DataFrame:
     return latest_per_key(valid_runs(answers), ["account"], ["answered_at", "run_id"])
 
 
+def with_params_at(rows: DataFrame, runs: DataFrame, time_col: str) -> DataFrame:
+    """``rows`` with ``params``, the account's latest of the valid ``runs`` answered at or before ``time_col``.
+
+    Both are merged in time order per account and each row takes the last run
+    before it, so no row is paired with every run.  ``params`` is null before
+    the first run.
+    """
+    fields = ["run_id", "template_set", "master", "second", "workers", "port_first"]
+    marks = runs.select("account", F.col("answered_at").alias("_at"), F.col("run_id").alias("_run"), F.struct(*fields).alias("_params"))
+    asked = rows.select("*", F.col(time_col).alias("_at"), F.lit(1).alias("_asked"))
+    # Runs have no _asked and so come first among rows of one time.
+    both = fill_forward(with_bucket(asked.unionByName(marks, allowMissingColumns=True), "_at"), ["account"], ["_at", "_asked", "_run"],
+                        {"params": F.col("_params")}, inclusive=True)
+    return both.filter("_asked = 1").select(*rows.columns, "params")
+
+
 def latest_params(answers: DataFrame) -> DataFrame:
     """Latest valid run per account (by answered_at, then run_id) with run counts."""
     classified = classify_answers(answers)

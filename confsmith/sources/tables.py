@@ -86,6 +86,15 @@ SERVICE_RUNS = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+CONFIG_CHECKS = T.StructType([
+    T.StructField("check_id", T.LongType()),
+    T.StructField("account", T.StringType()),
+    T.StructField("node", T.StringType()),
+    T.StructField("checked_at", TS),
+    T.StructField("files", T.ArrayType(T.StructType([
+        T.StructField("file_path", T.StringType()), T.StructField("sha256", T.StringType())]))),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "lab_hosts": LAB_HOSTS,
     "conf_archives": CONF_ARCHIVES,
@@ -94,6 +103,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "node_files": NODE_FILES,
     "worker_changes": WORKER_CHANGES,
     "service_runs": SERVICE_RUNS,
+    "config_checks": CONFIG_CHECKS,
 }
 
 
