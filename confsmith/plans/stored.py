@@ -13,7 +13,9 @@ from confsmith.operators.ordered import fill_backward, fill_forward, running_sum
 from confsmith.plans.answers import reject_setup_answers
 from confsmith.plans.deployments import FILE_KEY
 from confsmith.plans.incremental import merge_latest_snapshots, merge_param_history, read_rendered, run_setup_job
-from confsmith.session import scratch_dir
+from confsmith.plans.rendering import configure_clusters
+from confsmith.session import checkpoint_root, scratch_dir
+from confsmith.sinks.archives import read_tar_files, write_tar_archives
 from confsmith.sinks.tables import write_table
 from confsmith.sources.tables import read_table
 
@@ -71,3 +73,17 @@ def store_file_history(spark: SparkSession, root: str) -> DataFrame:
     write_table(texts, f"{target}/texts")
     write_table(text_periods(files), f"{target}/periods")
     return spark.read.parquet(f"{target}/periods")
+
+
+def publish_config_archives(spark: SparkSession, root: str) -> DataFrame:
+    """One gzipped tar archive per account with its finished configuration, read back from where it was published.
+
+    An account's older archive in the same folder is replaced; unpacked in its
+    home directory it puts every file in place.
+    """
+    checkpoint_root(spark)
+    target, files = scratch_dir(spark, "config-archives"), configure_clusters(spark, root).select("account", "run_id", "file_path", "text").checkpoint()
+    write_tar_archives(files, target, "account", "file_path", "text")
+    sums = files.groupBy("account").agg(F.max("run_id").alias("run_id"), F.count("*").alias("n_files"),
+                                        F.sum(F.octet_length("text")).cast("long").alias("n_bytes"))
+    return sums.join(read_tar_files(spark, target, "account"), "account")

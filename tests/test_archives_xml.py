@@ -4,12 +4,14 @@ import gzip
 import io
 import os
 import tarfile
+import tracemalloc
 import tempfile
 
 import pytest
 
 from confsmith.functions.xmlcheck import inspect_xml
-from confsmith.sources.archives import broken_archives, read_archives, read_members, unpack_archives
+from confsmith.sinks.archives import read_tar_files, write_tar_archives
+from confsmith.sources.archives import broken_archives, member_batches, read_archives, read_members, unpack_archives
 
 
 def make_tar(members) -> bytes:
@@ -35,18 +37,47 @@ GOOD = make_tar([("dir", "conf", b""), ("file", "conf/a", b"x\n"), ("link", "con
 
 
 def test_read_members_skips_dirs_and_links_keeps_duplicates():
-    assert read_members(GOOD) == [("conf/a", b"x\n"), ("conf/empty", b""), ("conf/a", b"second\n")]
+    assert list(read_members(GOOD)) == [("conf/a", b"x\n"), ("conf/empty", b""), ("conf/a", b"second\n")]
 
 
 def test_truncated_and_corrupt_archives_raise():
     with pytest.raises(ValueError):
-        read_members(GOOD[: len(GOOD) // 2])
+        list(read_members(GOOD[: len(GOOD) // 2]))
     raw = bytearray(gzip.decompress(GOOD))
     raw[512 * 3 + 100:512 * 3 + 148] = b"\xff" * 48  # made-up damage to the third header
     with pytest.raises(ValueError):
-        read_members(gzip.compress(bytes(raw)))
+        list(read_members(gzip.compress(bytes(raw))))
     with pytest.raises(ValueError):
-        read_members(b"not gzip at all")
+        list(read_members(b"not gzip at all"))
+
+
+def test_large_archives_are_unpacked_in_small_memory():
+    """Made-up members of zeros: 256 MB that compress to a few hundred bytes each."""
+    raw = io.BytesIO()
+    with tarfile.open(fileobj=raw, mode="w:gz") as tar:
+        for k in range(256):
+            info = tarfile.TarInfo(f"m{k}")
+            info.size = 1 << 20
+            tar.addfile(info, io.BytesIO(bytes(info.size)))
+    tracemalloc.start()
+    sizes = [[len(data) for _, _, data in batch] for batch in member_batches(raw.getvalue(), most=2 << 20)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sizes, []) == [1 << 20] * 256 and max(map(len, sizes)) == 3 and peak < 32 << 20
+    broken, batches = raw.getvalue()[:-200], []
+    with pytest.raises(ValueError):
+        batches.extend(member_batches(broken, most=2 << 20))
+    assert batches == []
+
+
+def test_tar_archives_are_written_and_replaced(spark, tmp_path):
+    """Made-up files of three owners, read back by tarfile; a second write replaces one owner's archive only."""
+    schema, path = "owner string, name string, text string", str(tmp_path / "tars")
+    files = [("0123", "a/b", "x\r\n"), ("0123", "é", ""), ("1e5", "n" * 200, "日本"), ("1e5", None, "lost"), ("c d", "z", None)]
+    write_tar_archives(spark.createDataFrame(files, schema), path, "owner", "name", "text")
+    write_tar_archives(spark.createDataFrame([("0123", "new", "y")], schema), path, "owner", "name", "text")
+    got = {r["owner"]: list(read_members(bytes(r["content"]))) for r in read_tar_files(spark, path, "owner").collect()}
+    assert got == {"0123": [("new", b"y")], "1e5": [("n" * 200, "日本".encode())], "c d": [("z", b"")]}
 
 
 def test_unpack_and_report(spark):

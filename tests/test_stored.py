@@ -1,7 +1,9 @@
 """Jobs that store their result return the rows of the plain jobs; histories, pairs and predictions hold what they promise."""
 
 import hashlib
+import io
 import os
+import tarfile
 from collections import defaultdict
 from itertools import combinations, groupby
 
@@ -24,6 +26,23 @@ def test_stored_tables_equal_the_plain_jobs(spark, data_root, scale, write, plai
     assert norm_rows(got.collect()) == norm_rows(expected.collect())
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_published_archives_unpack_to_the_rendered_files(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    expected = defaultdict(dict)
+    for account, path, run, text, _ in brute.configure_clusters(root):
+        expected[account, run][path] = text.encode()
+    got = stored.publish_config_archives(spark, root)
+    assert got.dtypes == [("account", "string"), ("run_id", "bigint"), ("n_files", "bigint"), ("n_bytes", "bigint"), ("content", "binary")]
+    rows, unpacked = got.collect(), {}
+    for r in rows:
+        with tarfile.open(fileobj=io.BytesIO(r["content"]), mode="r:gz") as tar:
+            members = {m.name: tar.extractfile(m).read() for m in tar if m.isreg()}
+            assert len(tar.getmembers()) == len(members) == r["n_files"] and sum(map(len, members.values())) == r["n_bytes"]
+        unpacked[r["account"], r["run_id"]] = members
+    assert unpacked == expected and len(rows) == len(expected)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_file_history(spark, data_root, scale):
     root = os.path.join(data_root, scale)
