@@ -33,6 +33,7 @@ FILE_KEY = ["account", "node", "path"]
 # the scan linear in the line length.
 ENDPOINT_PATTERN = r"(?<![A-Za-z0-9.-])[A-Za-z0-9.-]++:[0-9]{1,5}+(?![0-9])"
 LONG_LINE_CHARS = 1000
+MAX_PORT_DIGITS = 5
 HEAD_CHARS = 80
 
 
@@ -296,11 +297,14 @@ def unfilled_placeholders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def double_inserted_values(spark: SparkSession, root: str) -> DataFrame:
-    """Lines where a value follows its prefix twice or more (setup run twice)."""
+    """Lines where a value follows its prefix twice or more (setup run twice).
+
+    A port has at most five digits, so one like 44444 was inserted once.
+    """
     cur = with_file_path(current_files(spark, root).filter(F.col("text").isNotNull()))
     slots = (read_table(spark, root, "template_slots").filter(F.col("prefix") != "")
-             .select("file_path", "line_no", "prefix").distinct()
-             .groupBy("file_path").agg(F.collect_list(F.struct("line_no", "prefix")).alias("slots")))
+             .select("file_path", "line_no", "prefix", F.when(F.col("binding") == "port", MAX_PORT_DIGITS + 1).otherwise(2).alias("least")).distinct()
+             .groupBy("file_path").agg(F.collect_list(F.struct("line_no", "prefix", "least")).alias("slots")))
     j = join_small(cur.select("snapshot_id", "account", "node", "file_path", "text"), slots, ["file_path"])
     j = j.withColumn("_lines", lines_of("text"))
 
@@ -308,7 +312,7 @@ def double_inserted_values(spark: SparkSession, root: str) -> DataFrame:
         line = F.try_element_at(F.col("_lines"), s["line_no"])
         pos = F.instr(line, s["prefix"])
         rest = rstrip_blanks_cr(F.substring(line, pos + F.length(s["prefix"]), 1 << 30))
-        return F.struct(s["line_no"].alias("line_no"), s["prefix"].alias("prefix"),
+        return F.struct(s["line_no"].alias("line_no"), s["prefix"].alias("prefix"), s["least"].alias("least"),
                         F.when(line.isNotNull() & (pos > 0), rest).alias("rest"))
 
     x = j.select("snapshot_id", "account", "node", F.explode(F.transform("slots", probe)).alias("p"))
@@ -316,7 +320,7 @@ def double_inserted_values(spark: SparkSession, root: str) -> DataFrame:
     # (r + r) with its first and last characters removed.
     r = F.col("p.rest")
     repeated = F.instr(F.substring(F.concat(r, r), 2, 2 * F.length(r) - 2), r) > 0
-    return (x.filter(r.isNotNull() & (F.length(r) > 1) & repeated)
+    return (x.filter(r.isNotNull() & (F.length(r) >= F.col("p.least")) & repeated)
              .select("snapshot_id", "account", "node", F.col("p.line_no").alias("line_no"),
                      F.col("p.prefix").alias("prefix"), F.col("p.rest").alias("rest"))
              .dropDuplicates(["snapshot_id", "line_no"]))

@@ -11,6 +11,7 @@ from confsmith.operators.lines import assemble_lines
 from confsmith.operators.render import render_templates
 from confsmith.plans import incremental, reassign
 from confsmith.plans.answers import port_range_overflow
+from confsmith.plans.deployments import double_inserted_values
 from confsmith.sources.tables import SCHEMAS
 
 
@@ -69,3 +70,14 @@ def test_merge_drops_files_of_a_run_that_renders_none(spark, data_root, tmp_path
     assert incremental.merge_rendered(spark, root, stored, answers(first)).count() > 0
     assert incremental.merge_rendered(spark, root, stored, answers(first, second)).count() == 0
     assert incremental.merge_rendered(spark, root, stored, answers(first, second)).count() == 0
+
+
+def test_a_port_of_equal_digits_was_inserted_once(spark, tmp_path):
+    """Made-up file whose ports repeat one digit; ten digits are a port inserted twice."""
+    for name, rows in {
+        "template_slots": [("v", "f", 1, 1, "P=", "P=", "port", 0), ("v", "f", 2, 2, "P=", "P=", "port", 0), ("v", "f", 3, 3, "M=", "M=", "master", None)],
+        "node_files": [(1, "a", "n", "/home/a/f", None, None, "P=44444\nP=4444444444\nM=44444\n")],
+    }.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert [(r["line_no"], r["rest"]) for r in double_inserted_values(spark, str(tmp_path)).orderBy("line_no").collect()] == [
+        (2, "4444444444"), (3, "44444")]
