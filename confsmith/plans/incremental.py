@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from confsmith.operators.latest import latest_per_key
 from confsmith.operators.render import render_runs
-from confsmith.plans.answers import latest_valid_runs, rejected_runs
+from confsmith.plans.answers import latest_valid_runs, param_history, rejected_runs, valid_runs
 from confsmith.plans.rendering import catalog_from
 from confsmith.sources.archives import broken_archives
-from confsmith.sinks.tables import (changed_keys, merge_by_key, read_table_or_empty,
+from confsmith.sinks.tables import (changed_keys, merge_by_key, read_keyed, read_table_or_empty, replace_keys,
                                     write_account_folders, write_table)
 from confsmith.session import checkpoint_root
 from confsmith.sources.tables import read_table
@@ -78,68 +79,53 @@ def configure_clusters_merge(spark: SparkSession, root: str, stored_path: str) -
 
 
 # --------------------------------------------------------------------------
-# Stored tables kept current by merge (one folder per account)
+# Stored tables kept current by merge (folders by hash of the account)
 # --------------------------------------------------------------------------
 
-SNAPSHOT_COLUMNS = ["account", "node", "path", "snapshot_id", "collected_at", "text"]
-SNAPSHOT_SCHEMA = T.StructType([
-    T.StructField("node", T.StringType()), T.StructField("path", T.StringType()),
-    T.StructField("snapshot_id", T.LongType()), T.StructField("collected_at", T.TimestampNTZType()),
-    T.StructField("text", T.StringType()), T.StructField("n_snapshots", T.LongType()),
-    T.StructField("account", T.StringType())])
 SNAPSHOT_ID_SCHEMA = T.StructType([
-    T.StructField("node", T.StringType()), T.StructField("path", T.StringType()),
-    T.StructField("snapshot_id", T.LongType()), T.StructField("account", T.StringType())])
+    T.StructField("account", T.StringType()), T.StructField("node", T.StringType()),
+    T.StructField("path", T.StringType()), T.StructField("snapshot_id", T.LongType())])
+SNAPSHOT_SCHEMA = T.StructType([
+    *SNAPSHOT_ID_SCHEMA.fields, T.StructField("collected_at", T.TimestampNTZType()),
+    T.StructField("text", T.StringType()), T.StructField("n_snapshots", T.LongType())])
 
 
 def merge_latest_snapshots(spark: SparkSession, new_files: DataFrame, stored_dir: str) -> DataFrame:
     """Merge newly loaded node_files rows into the stored latest-snapshot table.
 
-    Two stores, both one folder per account: ``latest`` (the current row of
-    every (account, node, path) with its snapshot count) and ``snapshot_ids``
-    (the distinct snapshot ids seen, so a redelivered copy is never counted
-    twice).  Only the accounts present in ``new_files`` are recomputed and
-    rewritten; rerunning the same merge gives the same tables.
+    Two stores: ``latest`` (the current row of every (account, node, path) with
+    its snapshot count) and ``snapshot_ids`` (the distinct snapshot ids seen,
+    so a redelivered copy is never counted twice).  Only the accounts in
+    ``new_files`` are recomputed; rerunning the same merge gives the same tables.
     """
-    from confsmith.operators.latest import latest_per_key
     checkpoint_root(spark)
-    key = ["account", "node", "path"]
-    ids_path, latest_path = f"{stored_dir}/snapshot_ids", f"{stored_dir}/latest"
-    new = new_files.select(*SNAPSHOT_COLUMNS)
+    key, ids_path, latest_path = ["account", "node", "path"], f"{stored_dir}/snapshot_ids", f"{stored_dir}/latest"
+    new = new_files.select(*SNAPSHOT_SCHEMA.names[:-1])
     touched = new.select("account").distinct()
-    old_ids = read_table_or_empty(spark, ids_path, SNAPSHOT_ID_SCHEMA).join(touched, "account", "left_semi")
-    ids = old_ids.select("account", "node", "path", "snapshot_id").unionByName(
-        new.select("account", "node", "path", "snapshot_id")).distinct()
-    old_latest = read_table_or_empty(spark, latest_path, SNAPSHOT_SCHEMA).join(touched, "account", "left_semi")
-    candidates = old_latest.select(*SNAPSHOT_COLUMNS).unionByName(new)
-    latest = latest_per_key(candidates, key, ["collected_at", "snapshot_id"])
+    old_ids = read_keyed(spark, ids_path, SNAPSHOT_ID_SCHEMA).join(touched, "account", "left_semi")
+    ids = old_ids.unionByName(new.select(*SNAPSHOT_ID_SCHEMA.names)).distinct().checkpoint()
+    old_latest = read_keyed(spark, latest_path, SNAPSHOT_SCHEMA).join(touched, "account", "left_semi")
+    latest = latest_per_key(old_latest.drop("n_snapshots").unionByName(new), key, ["collected_at", "snapshot_id"])
     counts = ids.groupBy(*key).agg(F.count(F.lit(1)).alias("n_snapshots"))
-    # Checkpoints cut the stored tables out of the lineage of what is written back.
-    fresh = latest.join(counts, key).checkpoint()
-    fresh_ids = ids.checkpoint()
-    merge_by_key(spark, ids_path, fresh_ids, "account")
-    merge_by_key(spark, latest_path, fresh, "account")
-    return read_table_or_empty(spark, latest_path, SNAPSHOT_SCHEMA).select(
-        "account", "node", "path", "snapshot_id", "collected_at", "text", "n_snapshots")
+    replace_keys(spark, latest_path, latest.join(counts, key), "account", SNAPSHOT_SCHEMA)
+    replace_keys(spark, ids_path, ids, "account", SNAPSHOT_ID_SCHEMA)
+    return read_keyed(spark, latest_path, SNAPSHOT_SCHEMA)
 
 
 def merge_param_history(spark: SparkSession, new_answers: DataFrame, stored_dir: str) -> DataFrame:
     """Merge new setup answers into the stored versioned parameter history.
 
-    Stores (one folder per account): ``runs`` holds the valid runs seen so
-    far, ``history`` the versions derived from them.  The accounts with new
-    answers are recomputed from their stored runs plus the new ones (late
-    answers land in their place) and only their folders are rewritten.
+    Stores: ``runs`` holds the valid runs seen so far, ``history`` the versions
+    derived from them.  The accounts with new answers are recomputed from their
+    stored runs plus the new ones (late answers land in their place).
     """
-    from confsmith.plans.answers import param_history, valid_runs
     checkpoint_root(spark)
     runs_path, hist_path = f"{stored_dir}/runs", f"{stored_dir}/history"
     new_valid = valid_runs(new_answers)
     touched = new_answers.select("account").distinct()
-    run_schema = new_valid.schema
-    stored_runs = read_table_or_empty(spark, runs_path, run_schema).join(touched, "account", "left_semi")
-    runs = stored_runs.select(*new_valid.columns).unionByName(new_valid).dropDuplicates(["run_id"]).checkpoint()
-    history = param_history(runs).checkpoint()
-    merge_by_key(spark, runs_path, runs, "account")
-    merge_by_key(spark, hist_path, history, "account")
-    return spark.read.parquet(hist_path).select(*history.columns)
+    stored_runs = read_keyed(spark, runs_path, new_valid.schema).join(touched, "account", "left_semi")
+    runs = stored_runs.unionByName(new_valid).dropDuplicates(["run_id"]).checkpoint()
+    history = param_history(runs)
+    replace_keys(spark, hist_path, history, "account", history.schema)
+    replace_keys(spark, runs_path, runs, "account", new_valid.schema)
+    return read_keyed(spark, hist_path, history.schema)

@@ -8,12 +8,19 @@
 * ``write_table``: a plain Parquet table replaced in full.
 * ``merge_by_key``: upsert rows into a stored Parquet table partitioned by
   a key column, rewriting only the partitions of keys that change.
+* ``replace_keys``: the same for a table in a fixed number of folders by hash
+  of the key, for keys too many to have a folder each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from confsmith.session import checkpoint_root
+
+BUCKET = "key_bucket"
 
 
 def write_account_folders(df: DataFrame, path: str, account_col: str = "account") -> None:
@@ -48,6 +55,32 @@ def merge_by_key(spark: SparkSession, path: str, changed: DataFrame, key: str) -
             .partitionBy(key).parquet(path))
 
 
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table stored by :func:`replace_keys`, or an empty one if there is none yet."""
+    return read_table_or_empty(spark, path, T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])).drop(BUCKET)
+
+
+def replace_keys(spark: SparkSession, path: str, changed: DataFrame, key: str, schema: T.StructType, buckets: int = 64) -> None:
+    """Replace the stored rows of every ``key`` value in ``changed``, in a table kept in ``buckets`` folders by hash of the key.
+
+    Only folders of changed keys are rewritten, other keys' rows in them are
+    carried over, and writing the same rows twice gives the same table.  A table
+    keeps the number of ``buckets`` it began with; a folder should hold a few GB at most.
+    """
+    checkpoint_root(spark)
+    changed = changed.select(*schema.names).withColumn(BUCKET, _bucket(key, buckets)).checkpoint()
+    touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]  # at most ``buckets`` numbers
+    stored = read_table_or_empty(spark, path, changed.schema).filter(F.col(BUCKET).isin(touched))
+    others = stored.join(changed.select(F.col(key).alias("_key")).distinct(), F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+    # The checkpoint cuts the stored table out of the lineage of what replaces it.
+    rows = changed.unionByName(others.select(*changed.columns).checkpoint())
+    rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+
 def changed_keys(current: DataFrame, stored: DataFrame, key: str, version_col: str) -> DataFrame:
     """Keys whose ``version_col`` in ``current`` differs from the stored one (or is new)."""
     s = stored.select(key, F.col(version_col).alias("_stored")).distinct()

@@ -26,7 +26,7 @@ from confsmith.plans.incremental import with_run_marks
 from confsmith.plans.services import uptime_intervals
 from confsmith.plans.workers import normalized_changes
 from confsmith.session import checkpoint_root
-from confsmith.sinks.tables import merge_by_key, read_table_or_empty
+from confsmith.sinks.tables import read_keyed, replace_keys
 from confsmith.sources.tables import SERVICE_RUNS, TS
 from confsmith.streaming.sink import latest_batch_rows, read_batches, write_batch
 
@@ -188,19 +188,19 @@ def start_drift_alerts_stream(files: DataFrame, expected: DataFrame, out_dir: st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Only accounts with a new or earlier alert are rewritten, so a replayed batch changes nothing.
-        stored = read_table_or_empty(batch.sparkSession, f"{out_dir}/alerts", ALERT_SCHEMA)
+        stored = read_keyed(batch.sparkSession, f"{out_dir}/alerts", ALERT_SCHEMA)
         batch = batch.select("account", "node", "path", "first").checkpoint()
         changed = batch.join(stored, ["account", "node", "path", "first"], "left_anti").select("account").distinct()
         merged = (stored.unionByName(batch).join(changed, "account", "left_semi")
                   .groupBy("account", "node", "path").agg(F.min("first").alias("first")).checkpoint())
         if not merged.isEmpty():
-            merge_by_key(batch.sparkSession, f"{out_dir}/alerts", merged, "account")
+            replace_keys(batch.sparkSession, f"{out_dir}/alerts", merged, "account", ALERT_SCHEMA)
 
     return _start(agg, "drift_alerts_stream", checkpoint_dir, write, available_now=available_now)
 
 
 def final_drift_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    st = read_table_or_empty(spark, f"{out_dir}/alerts", ALERT_SCHEMA)
+    st = read_keyed(spark, f"{out_dir}/alerts", ALERT_SCHEMA)
     return st.select("account", "node", "path", F.col("first.snapshot_id").alias("alert_snapshot_id"),
                      F.col("first.collected_at").alias("collected_at"))
 
