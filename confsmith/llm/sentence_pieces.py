@@ -172,18 +172,24 @@ class TextEncoder:
 
 
 class PieceDecoder:
-    """Spells columns of piece ids."""
+    """Spells columns of piece ids; the bytes of all pieces lie in one table."""
 
     def __init__(self, model: bytes):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.surface = np.array([bytes([int(library.id_to_piece(i)[3:-1], 16)]) if library.is_byte(i)
-                                 else library.id_to_piece(i).replace(MARK, " ").encode() for i in range(library.get_piece_size())], object)
-
-    def __call__(self, offset: np.ndarray, pieces: np.ndarray) -> list[str]:
-        """The text of each run of ids."""
-        parts = self.surface[pieces].tolist()
+        surface = [bytes([int(library.id_to_piece(i)[3:-1], 16)]) if library.is_byte(i)
+                   else library.id_to_piece(i).replace(MARK, " ").encode() for i in range(library.get_piece_size())]
+        self.size = np.array([len(s) for s in surface], np.int32)
+        self.start = np.cumsum(self.size, dtype=np.int32) - self.size
+        self.data = np.frombuffer(b"".join(surface), np.uint8)
+
+    def __call__(self, offset: np.ndarray, pieces: np.ndarray) -> list[bytes]:
+        """The bytes that each run of ids spells."""
+        size = self.size[pieces]
+        ends = np.r_[0, np.cumsum(size, dtype=np.int64)]
+        at = np.repeat(self.start[pieces] - ends[:-1], size) + np.arange(ends[-1])
+        raw, bounds = self.data[at].tobytes(), ends[offset].tolist()
         # The first character is the mark that encoding put there.
-        return [b"".join(parts[a:z])[1:].decode(errors="replace") for a, z in zip(offset[:-1].tolist(), offset[1:].tolist())]
+        return [raw[a + 1:z] for a, z in zip(bounds[:-1], bounds[1:])]
 
 
 def encode_texts(docs: DataFrame, model_file: str, decode: bool = False) -> DataFrame:
@@ -207,8 +213,9 @@ def encode_texts(docs: DataFrame, model_file: str, decode: bool = False) -> Data
             columns = [pa.array(np.diff(offset)), pa.ListArray.from_arrays(pa.array(offset, pa.int32()), pa.array(pieces))]
             if decoder:
                 decoded = decoder(offset, pieces)
-                columns += [pa.array([hashlib.sha256(t.encode()).hexdigest() for t in decoded], pa.string()),
-                            pa.array([a == (b or "") for a, b in zip(decoded, texts.to_pylist())], pa.bool_())]
+                same = [a == (b or b"") for a, b in zip(decoded, texts.cast(pa.binary()).to_pylist())]
+                spelled = [t if ok else t.decode(errors="replace").encode() for t, ok in zip(decoded, same)]
+                columns += [pa.array([hashlib.sha256(t).hexdigest() for t in spelled], pa.string()), pa.array(same, pa.bool_())]
             return columns
         return encode
 
@@ -226,7 +233,7 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
 
         def decode(pieces: pa.Array) -> list[pa.Array]:
             offset = np.r_[0, np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(pieces), 0), np.int64))]
-            texts = decoder(offset, np.asarray(pieces.flatten(), np.int64))
+            texts = [t.decode(errors="replace") for t in decoder(offset, np.asarray(pieces.flatten(), np.int64))]
             return [pa.array([t if given else None for t, given in zip(texts, pieces.is_valid().to_pylist())], pa.string())]
         return decode
 
