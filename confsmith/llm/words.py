@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+HASH_BYTES = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -36,16 +37,28 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _power(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1) modulo 2 ** 64."""
     if len(_powers.get(base, ())) < n:
-        steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
+        steps = np.full(max(n, 2 * HASH_BYTES), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps, dtype=np.uint64)
     return _powers[base][:n]
 
 
 def hash_runs(data: np.ndarray, start: np.ndarray, skip: np.ndarray | None = None) -> np.ndarray:
-    """A 64-bit hash of the bytes from each start to the next one, without the bytes in ``skip``."""
+    """A 64-bit hash of the bytes from each start to the next one, without the bytes in ``skip``.
+
+    Long buffers are hashed in parts, since each byte takes several numbers.
+    """
     if not len(start):
         return np.zeros(0, np.uint64)
+    if len(data) > HASH_BYTES and len(start) > 1:
+        cuts = np.flatnonzero(np.diff(start // HASH_BYTES, prepend=-1, append=-1)) if len(start) else start
+        ends = np.append(start, len(data))
+        return np.concatenate([_hash_part(data[start[i]:ends[j]], start[i:j] - start[i], None if skip is None else skip[start[i]:ends[j]])
+                               for i, j in zip(cuts[:-1], cuts[1:])])
+    return _hash_part(data, start, skip)
+
+
+def _hash_part(data: np.ndarray, start: np.ndarray, skip: np.ndarray | None) -> np.ndarray:
     values = _BYTE_VALUES[data]
     values *= _power(_BASE, len(data))
     if skip is not None:
