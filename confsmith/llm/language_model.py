@@ -37,6 +37,9 @@ LEAST_SHARE = 1e-6
 #: The token that ends each text.
 END = np.uint64(0x5EED0FEEDBACC0DE)
 COUNT_BYTES = 16 << 20
+#: Bits of the table that tells which shorter n-grams repeat (16 MB), and of Spark's bitmaps.
+FILTER_BITS = 1 << 27
+BITMAP_BITS = 1 << 15
 
 
 def text_tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -81,19 +84,49 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def count_grams(docs: DataFrame, order: int) -> DataFrame:
-    """(size, head, tail, n) of the longer n-grams of the model; head and tail lack the last and the first word."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=COUNT_BYTES):
-            found = gram_hashes(*text_tokens(split_words(batch.column("text"), lower=True)), order)
-            for size, ((_, shorter), (last, grams)) in enumerate(zip(found, found[1:]), 2):
+def slots_of(grams: DataFrame) -> np.ndarray:
+    """A table of ``FILTER_BITS`` bits, set where the last bits of a ``gram`` point; its size does not grow with the grams."""
+    slot = F.pmod("gram", F.lit(FILTER_BITS))
+    parts = grams.groupBy(F.floor(slot / BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(slot % BITMAP_BITS).alias("bits")).collect()
+    table = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for part, bits in parts:
+        table[part] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
+
+
+def in_slots(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    slot = grams & np.uint64(FILTER_BITS - 1)
+    return table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def count_grams(docs: DataFrame, order: int, words: DataFrame) -> DataFrame:
+    """(size, head, tail, n) of the longer n-grams of the model; head and tail lack the last and the first word.
+
+    An n-gram can only repeat if its head and its tail do.  Each length is
+    counted after the shorter one, and of most that occur once, one part
+    has a free slot in the table of those that repeat, so they are never shuffled.
+    """
+    context, levels = docs.sparkSession.sparkContext, []
+    shorter = words.filter(F.col("n") >= LEAST_COUNT).select("gram")
+    for size in range(2, order + 1):
+        repeated = context.broadcast(slots_of(shorter))
+
+        def run(batches: Iterator[pa.RecordBatch], size=size, repeated=repeated) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, most=COUNT_BYTES):
+                found = gram_hashes(*text_tokens(split_words(batch.column("text"), lower=True)), size)
+                (_, parts), (last, grams) = found[-2:]
+                likely = in_slots(repeated.value, parts)
+                last = last[likely[last] & likely[last - 1]]
                 _, where, n = np.unique(grams[last], return_index=True, return_counts=True)
                 at = last[where]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), size, np.int32)), pa.array(shorter[at - 1].view(np.int64)),
-                                                  pa.array(shorter[at].view(np.int64)), pa.array(n)], ["size", "head", "tail", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(parts[at - 1].view(np.int64)), pa.array(parts[at].view(np.int64)), pa.array(n)],
+                                                 ["head", "tail", "n"])
 
-    counted = docs.select("text").mapInArrow(run, "size int, head long, tail long, n long")
-    return counted.groupBy("size", "head", "tail").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
+        counted = docs.select("text").mapInArrow(run, "head long, tail long, n long").groupBy("head", "tail").agg(F.sum("n").alias("n"))
+        levels.append(counted.filter(F.col("n") >= LEAST_COUNT).checkpoint())
+        if size < order:
+            shorter = _with_hashes(levels[-1]).select("gram")
+    return reduce(DataFrame.unionByName, [level.select(F.lit(size).alias("size"), "*") for size, level in enumerate(levels, 2)])
 
 
 def _with_hashes(grams: DataFrame) -> DataFrame:
@@ -201,7 +234,7 @@ def train(docs: DataFrame, order: int = ORDER, least_share: float = LEAST_SHARE)
     total, vocabulary, once, twice = (int(x or 0) for x in sums)
     discount = min(once / (once + 2 * twice), 0.95) if once else 0.5
     least = max(LEAST_COUNT, least_share * total)
-    levels = smooth(words, count_grams(docs, order).checkpoint(), order, max(total, 1), discount)
+    levels = smooth(words, count_grams(docs, order, words), order, max(total, 1), discount)
     # At most 1 / least_share n-grams of a length can reach this share of all words.
     automaton = build_automaton([level.filter(F.col("n") >= least).toPandas() for level in levels], total, vocabulary, discount)
     rare = [level.filter(F.col("n") < least).select("gram", F.col("n") if k == 0 else F.lit(None).cast("long").alias("n"), "weight")
