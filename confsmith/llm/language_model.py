@@ -255,6 +255,8 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER, least_
     """
     automaton, rarer = train(training, order, least_share)
     model = docs.sparkSession.sparkContext.broadcast(vars(automaton))
+    # Most rare n-grams of a text were met once and are not in the model; the table spares them the join.
+    listed = docs.sparkSession.sparkContext.broadcast(slots_of(rarer))
     total, vocabulary, discount = automaton.total, automaton.vocabulary, automaton.discount
     base_total = total + vocabulary + 1
     # The model gives all unknown words the weight that discounting freed.
@@ -274,7 +276,7 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER, least_
             scores = [scorer.score(numbers[a:z]) for a, z in zip(offset[:-1].tolist(), offset[1:].tolist())]
             # Rare n-grams of each text, those of one text behind each other.
             grams = [(last[out], hashes[last[out]]) for (last, hashes), held in zip(gram_hashes(tokens, offset, order), [scorer.words, *scorer.longer])
-                     for out in [member(held, hashes[last]) < 0]]
+                     for out in [(member(held, hashes[last]) < 0) & in_slots(listed.value, hashes[last])]]
             last, hashes = (np.concatenate(x) for x in zip(*grams))
             by_place = np.argsort(last, kind="stable")
             ends = np.searchsorted(last[by_place], offset)
