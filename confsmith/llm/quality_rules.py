@@ -89,14 +89,14 @@ def _features() -> list[Column]:
             F.log(F.col("n_repeat_words") / n + 0.1), F.log(F.col("n_line_words") / n + 0.1)]
 
 
-def _squared_distance(x: list[Column]) -> Column:
-    """Mahalanobis distance from ``centre``, squared."""
+def _squared_distance(x: list[Column], usual: str = "") -> Column:
+    """Mahalanobis distance from ``centre``, squared; ``usual`` names the struct that holds the estimate."""
     def total(away: Column) -> Column:
-        terms = F.transform("precision", lambda p, i: p * away[F.floor(i / SIZE).cast("int")] * away[i % SIZE])
+        terms = F.transform(f"{usual}precision", lambda p, i: p * away[F.floor(i / SIZE).cast("int")] * away[i % SIZE])
         return F.aggregate(terms, F.lit(0.0), lambda done, term: done + term)
 
     # The differences sit in an array of one element, so that they are computed once.
-    return F.transform(F.array(F.zip_with(F.array(*x), "centre", lambda a, b: a - b)), total)[0]
+    return F.transform(F.array(F.zip_with(F.array(*x), f"{usual}centre", lambda a, b: a - b)), total)[0]
 
 
 def _bins(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -170,7 +170,6 @@ def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE, min_texts
         estimate = usual.select(F.col("group").alias(key), F.struct("centre", "precision", "scale").alias(f"_usual{key}"))
         measured = join_small(measured, estimate, [key], "left")
     judged = (measured.withColumn("_usual", F.coalesce("_usual_own", "_usual_language"))
-              .select("*", "_usual.*")
-              .withColumn("distance", F.sqrt(_squared_distance(x) / F.col("scale")))
+              .withColumn("distance", F.sqrt(_squared_distance(x, "_usual.") / F.col("_usual.scale")))
               .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True))))
-    return judged.drop("_own", "_language", "_copy", "_usual_own", "_usual_language", "_usual", "centre", "precision", "scale")
+    return judged.drop("_own", "_language", "_copy", "_usual_own", "_usual_language", "_usual")

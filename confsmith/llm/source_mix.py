@@ -7,7 +7,8 @@ the released block with the earliest deadline keeps every source less than one
 block from its share at all times.
 
 Shares are whole numbers that sum to ``period``, so the served order repeats
-after that many blocks.  It is worked out once for one period, and every block
+after that many blocks.  Sources too small for a slot in every period are served
+in the slots of one common source, by a schedule of their own.  It is worked out once for one period, and every block
 finds its place by an equi-join; no task sees more than a slice of a source.
 """
 
@@ -21,50 +22,70 @@ from confsmith.operators.joins import join_small
 from confsmith.session import checkpoint_root
 
 PERIOD = 1000
+SLOTS_PER_SOURCE = 8
+#: Stands for all small sources together; no JSON object is spelled like this.
+POOL = "small sources"
 BLOCK_BYTES = 1 << 20
 SLICE_TEXTS = 500
 
 
+def _slots(period: int) -> Column:
+    """Slots of a whole number of periods, enough for all rows."""
+    return period * F.ceil(SLOTS_PER_SOURCE * F.count("*").over(Window.partitionBy(F.lit(0))) / period)
+
+
+def _exact_share(period: int) -> Column:
+    return F.col("weight") / F.sum("weight").over(Window.partitionBy(F.lit(0))) * _slots(period)
+
+
 def whole_shares(weights: DataFrame, period: int = PERIOD) -> DataFrame:
     """(source, share) from (source, weight): whole shares of at least 1 that sum to the period.
 
-    The period grows to the number of sources if there are more sources than that.
+    The period is repeated until it has ``SLOTS_PER_SOURCE`` slots for each source.
     """
-    one = Window.partitionBy(F.lit(0))
-    exact = F.col("weight") / F.sum("weight").over(one) * F.greatest(F.lit(0), F.lit(period) - F.count("*").over(one))
-    parts = weights.select("source", F.floor(exact).alias("down"), (exact - F.floor(exact)).alias("rest"),
-                           F.greatest(F.lit(period), F.count("*").over(one)).alias("period"))
-    left = F.col("period") - F.count("*").over(one) - F.sum("down").over(one)
-    rank = F.row_number().over(one.orderBy(F.desc("rest"), "source"))
-    return parts.select("source", (1 + F.col("down") + (rank <= left).cast("long")).alias("share"))
+    every = Window.partitionBy(F.lit(0))
+    exact = weights.select("source", _slots(period).alias("period"), _exact_share(period).alias("exact"))
+    least = exact.withColumn("share", F.greatest(F.lit(1), F.floor("exact")))
+    # What rounding leaves goes to those that lack most; what is too much comes off the largest.
+    left = F.col("period") - F.sum("share").over(every)
+    lacking = F.row_number().over(every.orderBy(F.desc(F.col("exact") - F.col("share")), "source"))
+    largest = F.row_number().over(every.orderBy(F.desc("share"), "source"))
+    ranked = least.select("source", "share", left.alias("left"), lacking.alias("lacking"), largest.alias("largest"))
+    return ranked.select("source", (F.col("share") + F.when(F.col("left") >= 0, (F.col("lacking") <= F.col("left")).cast("long"))
+                                    .otherwise(F.when(F.col("largest") == 1, F.col("left")).otherwise(0))).alias("share"))
 
 
 def serving_order(shares: DataFrame) -> DataFrame:
-    """(source, turn, slot): when, within a period, each source is served for the ``turn``-th time.
+    """(source, share, turn, slot): when, within a period, each source is served for the ``turn``-th time.
 
-    One row holds all shares and is folded over the slots of a period, so the
-    work is bounded by slots times sources.  Times are compared as whole numbers.
+    Sources with equal shares have equal deadlines and take turns, so each
+    distinct share needs one number of state.  One row holds them all and is
+    folded over the slots of a period: there are at most about sqrt(2 * period)
+    distinct shares.
     """
-    sources = F.sort_array(F.collect_list(F.struct("share", "source")))
-    row = shares.agg(sources.alias("sources"), F.sum("share").cast("long").alias("period"))
+    members = shares.groupBy("share").agg(F.array_sort(F.collect_list("source")).alias("sources"))
+    row = members.agg(F.array_sort(F.collect_list(F.struct("share", F.size("sources").alias("n")))).alias("classes"),
+                      F.sum(F.col("share") * F.size("sources")).cast("long").alias("period"))
 
     def serve(state: Column, slot: Column) -> Column:
-        # Served k times, a source's next block is released at k * period / share and due (k + 1) * period / share.
-        waiting = F.transform("sources", lambda s, i: F.struct(
-            F.ceil((state["served"][i] + 1) * F.col("period") / s["share"]).alias("due"), i.alias("at"),
-            (F.floor(state["served"][i] * F.col("period") / s["share"]) <= slot).alias("released")))
+        # Each served k times, the next blocks of a class are released at k * period / share and due at (k + 1) * period / share.
+        waiting = F.transform("classes", lambda c, i: F.struct(
+            F.ceil((F.floor(state["served"][i] / c["n"]) + 1) * F.col("period") / c["share"]).alias("due"), i.alias("at"),
+            (F.floor(F.floor(state["served"][i] / c["n"]) * F.col("period") / c["share"]) <= slot).alias("released")))
         chosen = F.array_min(F.filter(waiting, lambda w: w["released"]))["at"]
         return F.struct(F.transform(state["served"], lambda n, i: n + (i == chosen).cast("long")).alias("served"),
-                        F.concat(state["order"], F.array(F.struct(chosen.alias("at"), (state["served"][chosen]).alias("turn"))))
+                        F.concat(state["order"], F.array(F.struct(chosen.alias("at"), (state["served"][chosen]).alias("nth"))))
                         .alias("order"))
 
-    start = F.struct(F.transform("sources", lambda s: F.lit(0).cast("long")).alias("served"),
-                     F.array().cast("array<struct<at:int,turn:bigint>>").alias("order"))
-    served = row.select("sources", F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("period") - 1), start, serve,
+    start = F.struct(F.transform("classes", lambda c: F.lit(0).cast("long")).alias("served"),
+                     F.array().cast("array<struct<at:int,nth:bigint>>").alias("order"))
+    served = row.select("classes", F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("period") - 1), start, serve,
                                                lambda s: s["order"]).alias("order"))
-    return (served.select("sources", F.posexplode("order").alias("slot", "turn"))
-            .select(F.col("sources")[F.col("turn.at")].alias("s"), F.col("turn.turn").alias("turn"), "slot")
-            .select("s.source", "s.share", "turn", F.col("slot").cast("long")))
+    slots = (served.select("classes", F.posexplode("order").alias("slot", "served"))
+             .select(F.col("classes")[F.col("served.at")]["share"].alias("share"), F.col("served.nth").alias("nth"), F.col("slot").cast("long").alias("slot")))
+    size = F.size("sources")
+    return slots.join(members, "share").select(F.col("sources")[(F.col("nth") % size).cast("int")].alias("source"), "share",
+                                               F.floor(F.col("nth") / size).alias("turn"), "slot")
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.7) -> DataFrame:
@@ -100,7 +121,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, period: int =
     ``weights`` has a row (source, weight) for each source, by default tempered
     sizes.  Every row is kept: when a source runs out, its slots stay empty and
     the others go on in proportion.  A null source is a source of its own; a source
-    without a positive weight gets the smallest share.  Shares count bytes, so a
+    without a positive weight counts as the smallest.  Shares count bytes, so a
     text longer than a block leaves the slots it fills to no other text.  Null and
     empty texts count one byte.  Repeated rows all appear.  Columns of ``docs`` named ``slot``
     or ``place`` are replaced.
@@ -112,13 +133,28 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, period: int =
         F.greatest(F.coalesce(F.max("weight"), F.lit(0.0)), F.lit(1e-9)).alias("weight"))
     found = docs.groupBy(name.alias("source")).agg(F.lit(1e-9).alias("least"))
     weights = found.join(weights, "source", "left").select("source", F.coalesce("weight", "least").alias("weight"))
-    order = serving_order(whole_shares(weights, period)).withColumnRenamed("source", "_source").checkpoint()
+    # Sources with less than one slot a period share the slots of one, so that they take nothing from the others.
+    weights = weights.select("source", "weight", (_exact_share(period) < 1).alias("small")).checkpoint()
+    small, large = weights.filter("small").select("source", "weight"), weights.filter("not small").select("source", "weight")
     keyed = docs.withColumn("_source", name).withColumn("_hash", F.xxhash64("doc_id", "text"))
     blocks = _blocks(keyed, block_bytes, slice_texts)
-    shares = order.groupBy("_source").agg(F.first("share").alias("_share"))
-    turns = join_small(blocks, shares, ["_source"]).withColumn("turn", F.pmod("_block", "_share"))
-    served = join_small(turns, order.select("_source", "turn", F.col("slot").alias("_slot")), ["_source", "turn"])
-    total = F.lit(order.count())
-    return (served.withColumn("slot", F.floor(F.col("_block") / F.col("_share")) * total + F.col("_slot"))
-            .withColumnRenamed("_place", "place")
+    if small.count() > 1:
+        pool = small.agg(F.lit(POOL).alias("source"), F.sum("weight").alias("weight"))
+        blocks = _serve(blocks, small, period, F.lit(POOL))
+    else:
+        pool = small
+    served = _serve(blocks, large.unionByName(pool), period, F.col("_source"))
+    return (served.withColumnsRenamed({"_block": "slot", "_place": "place"})
             .select(*[F.col(f"`{c}`") for c in docs.columns], "slot", "place"))
+
+
+def _serve(blocks: DataFrame, weights: DataFrame, period: int, source: Column) -> DataFrame:
+    """``blocks`` with the slot of each block as ``_block`` and its source renamed, where ``weights`` has the source; others stay."""
+    order = serving_order(whole_shares(weights, period)).select(
+        F.col("source").alias("_source"), F.col("share").alias("_share"), F.col("turn").alias("_turn"), F.col("slot").alias("_slot")).checkpoint()
+    total = F.lit(order.count())
+    turns = join_small(blocks, order.groupBy("_source").agg(F.first("_share").alias("_share")), ["_source"], "left")
+    served = join_small(turns.withColumn("_turn", F.pmod("_block", "_share")), order.drop("_share"), ["_source", "_turn"], "left")
+    known = F.col("_share").isNotNull()
+    return (served.withColumn("_block", F.when(known, F.floor(F.col("_block") / F.col("_share")) * total + F.col("_slot")).otherwise(F.col("_block")))
+            .withColumn("_source", F.when(known, source).otherwise(F.col("_source"))).drop("_share", "_turn", "_slot"))

@@ -122,6 +122,33 @@ def test_sources_never_stray_a_block_from_their_share(spark, nothing):
     assert source_mix.mix_sources(nothing).count() == 0
 
 
+@pytest.mark.parametrize("sources, tiny", [(300, 0), (1500, 0), (300, 200)])
+def test_many_sources_leave_a_large_one_its_share(spark, sources, tiny):
+    """Made-up sources: one with half of the mix, many small ones, and some with next to nothing."""
+    weight = {f"s{i}": 1.0 for i in range(sources)} | {f"t{i}": 1e-4 for i in range(tiny)}
+    weight["half"] = sum(weight.values())
+    weights = spark.createDataFrame(list(weight.items()), "source string, weight double")
+    order = [r["source"] for r in source_mix.serving_order(source_mix.whole_shares(weights)).orderBy("slot").collect()]
+    assert tiny or abs(order.count("half") / len(order) - 0.5) < 1e-3
+    share, seen = {s: n / len(order) for s, n in Counter(order).items()}, Counter()
+    for slot, source in enumerate(order, 1):
+        seen[source] += 1
+        assert abs(seen[source] - share[source] * slot) < 1
+    docs = spark.createDataFrame([(i, "x" * 99, s) for i, s in enumerate(["half"] * 9000 + [s for s in weight if s != "half"] * 3)],
+                                 "doc_id long, text string, source string")
+    served = [r["source"] for r in source_mix.mix_sources(docs, weights, block_bytes=100).orderBy("slot").collect()]
+    assert len(served) == docs.count()
+    assert abs(served[:sources * 4].count("half") / (sources * 4) - 0.5) < 2e-3
+
+
+@pytest.mark.parametrize("apply", [source_mix.mix_sources, quality_rules.judge_quality])
+def test_columns_named_like_working_columns_come_back(spark, apply):
+    names = ["turn", "scale", "share", "centre", "precision", "texts", "block", "period"]
+    rows = [(i, f"word{i} " * 60, "en", "a", *[f"{n}{i}" for n in names]) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    assert sorted(tuple(r) for r in apply(docs).select("doc_id", *names).collect()) == [(r[0], *r[4:]) for r in rows]
+
+
 def test_encoded_documents_keep_the_order_of_the_mix(spark, tmp_path):
     rows = [(i, f"text {i} " * (1 + i % 50), f"s{i % 3}") for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
