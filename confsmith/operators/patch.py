@@ -21,6 +21,17 @@ from pyspark.sql import functions as F
 from confsmith.functions.text import lines_of, replace_first
 
 
+def _patch_step(repl: Callable[[Column], Column]) -> Callable[[Column, Column], Column]:
+    """One rule applied to a line ``l`` of which ``n`` rules have matched."""
+    def step(acc: Column, r: Column) -> Column:
+        value = repl(r)
+        hit = value.isNotNull() & (F.length(r["pattern"]) > 0) & (F.instr(acc["l"], r["pattern"]) > 0)
+        patched = F.when(hit, replace_first(acc["l"], r["pattern"], value)).otherwise(acc["l"])
+        return F.struct(patched.alias("l"), (acc["n"] + F.when(hit, 1).otherwise(0)).alias("n"))
+
+    return step
+
+
 def with_patched(df: DataFrame, text: str, rules: Column, targets: Column | None = None,
                  repl: Callable[[Column], Column] | None = None,
                  out_text: str = "text", out_n: str = "n_applied") -> DataFrame:
@@ -38,13 +49,7 @@ def with_patched(df: DataFrame, text: str, rules: Column, targets: Column | None
     their own projection (one ``transform``), and joined and counted in the
     next, so the work is linear in the document and done once.
     """
-    repl = repl or (lambda r: r["repl"])
-
-    def step(acc: Column, r: Column) -> Column:
-        value = repl(r)
-        hit = value.isNotNull() & (F.length(r["pattern"]) > 0) & (F.instr(acc["l"], r["pattern"]) > 0)
-        patched = F.when(hit, replace_first(acc["l"], r["pattern"], value)).otherwise(acc["l"])
-        return F.struct(patched.alias("l"), (acc["n"] + F.when(hit, 1).otherwise(0)).alias("n"))
+    step = _patch_step(repl or (lambda r: r["repl"]))
 
     def line(ln: Column, i: Column) -> Column:
         untouched = F.struct(ln.alias("l"), F.lit(0).alias("n"))
@@ -81,10 +86,32 @@ def patch_lines(docs: DataFrame, rules: DataFrame, on: list[str], col: str = "te
     """
     if validate:
         _check_rules(rules)
-    grouped = (rules.groupBy(*on)
-               .agg(F.sort_array(F.collect_list(F.struct(
-                   "seq", "line_no", "pattern", F.col("replacement").alias("repl")))).alias("_rules"),
-                    F.collect_set("line_no").alias("_targets")))
+    by_line = rules.groupBy(*on, "line_no").agg(F.sort_array(F.collect_list(F.struct(
+        "seq", "pattern", F.col("replacement").alias("repl")))).alias("rules"))
+    grouped = by_line.groupBy(*on).agg(F.sort_array(F.collect_list(F.struct("line_no", "rules"))).alias("_groups"))
     joined = docs.join(grouped, on=on, how="left")
-    return with_patched(joined, col, F.col("_rules"), F.col("_targets"), out_text=col).drop("_rules", "_targets")
+    return _with_patched_groups(joined, col).drop("_groups")
+
 
+def _with_patched_groups(df: DataFrame, text: str) -> DataFrame:
+    """Patch ``text`` by ``_groups``, the rules of each line in order of lines.
+
+    Only lines with rules are looked at, and the lines between them are copied
+    as they are, so the work grows with rules plus lines, not with their product.
+    """
+    t, lines = F.col(text), F.col("_lines")
+    staged = df.withColumn("_lines", F.coalesce(lines_of(t), F.array().cast("array<string>"))).withColumn(
+        "_met", F.filter(F.coalesce("_groups", F.array()), lambda g: g["line_no"] <= F.size("_lines")))
+
+    def segment(group: Column, i: Column) -> Column:
+        before = F.when(i > 0, F.col("_met")[i - 1]["line_no"]).otherwise(0)
+        done = F.aggregate(group["rules"], F.struct(lines[group["line_no"] - 1].alias("l"), F.lit(0).alias("n")), _patch_step(lambda r: r["repl"]))
+        return F.struct(F.slice(lines, before + 1, group["line_no"] - before - 1).alias("before"), done.alias("done"))
+
+    last = F.when(F.size("_met") > 0, F.col("_met")[F.size("_met") - 1]["line_no"]).otherwise(0)
+    staged = staged.withColumn("_segments", F.transform("_met", segment)).withColumn("_rest", F.slice(lines, last + 1, F.size(lines) - last))
+    patched = F.flatten(F.transform("_segments", lambda s: F.concat(s["before"], F.array(s["done"]["l"]))))
+    ended = F.when(t.endswith("\n"), F.lit("\n")).otherwise(F.lit(""))
+    return (staged.withColumn(text, F.when(t.isNotNull(), F.concat(F.array_join(F.concat(patched, "_rest"), "\n"), ended)))
+            .withColumn("n_applied", F.aggregate("_segments", F.lit(0), lambda n, s: n + s["done"]["n"]))
+            .drop("_lines", "_met", "_segments", "_rest"))

@@ -1,5 +1,8 @@
 """Line patching and template rendering on made-up documents."""
 
+import random
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -80,3 +83,24 @@ def test_compiled_template_round_trips(spark, text, line_nos):
     c = df.select(compile_template(F.col("text"), F.col("slots")).alias("c")).first()["c"]
     rebuilt = "".join(s["before"] + s["line"] + s["nl"] for s in c["segments"]) + c["tail"]
     assert rebuilt == text
+
+
+def test_thousands_of_rules_on_long_texts(spark):
+    """Made-up texts of 6000 lines with as many rules; comparing every rule with every line would take minutes."""
+    rng = random.Random(8)
+    rules = [("k", seq, rng.randint(1, 7000), rng.choice(["a", "b", "ab", "zz"]), rng.choice(["b", "", "aa"])) for seq in range(6000)]
+    texts = ["\n".join("".join(rng.choices("ab", k=4)) for _ in range(6000)) + end for end in ("\n", "") for _ in range(20)] + ["", None, "a"]
+    want = []
+    for i, text in enumerate(texts):
+        lines, n = (text or "").split("\n"), 0
+        ended = bool(text) and lines[-1] == ""
+        lines = lines[:-1] if ended or not text else lines
+        for _, _, line, old, new in rules:
+            if line <= len(lines) and old in lines[line - 1]:
+                lines[line - 1], n = lines[line - 1].replace(old, new, 1), n + 1
+        want.append((i, None if text is None else "\n".join(lines) + "\n" * ended, n))
+    docs = spark.createDataFrame([(i, "k", t) for i, t in enumerate(texts)], "i long, key string, text string")
+    table = spark.createDataFrame(rules, "key string, seq int, line_no int, pattern string, replacement string")
+    start = time.time()
+    assert sorted((r["i"], r["text"], r["n_applied"]) for r in patch_lines(docs, table, ["key"]).collect()) == want
+    assert time.time() - start < 30
