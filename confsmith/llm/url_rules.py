@@ -112,7 +112,7 @@ def filter_urls(pages: DataFrame, rules: Iterable[SiteRule | WordRule] = DEFAULT
 
     The longest site rule that fits decides; without one, a matching word
     rule does, allowing rules first; a URL that no rule fits is allowed.  A
-    null or malformed URL has an empty host and path and is allowed.
+    null URL, or one without ``://``, has an empty host and path; site rules do not fit it, pattern rules may.
     Repeated rows are judged alike.  Columns of ``pages`` with these names are
     replaced.
     """
