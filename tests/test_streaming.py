@@ -65,6 +65,11 @@ def test_worker_membership_stream_restarts(spark, root):
     same(jobs.final_worker_membership(spark, out), worker_membership(read_table(spark, root, "worker_changes")))
 
 
+def test_service_state_stream_restarts(spark, root):
+    out = run_in_two_parts(spark, root, "service_runs", "began_at", lambda s, o, c: [jobs.start_service_state_stream(s, o, c)])
+    same(jobs.final_service_state(spark, out), jobs.account_state(read_table(spark, root, "service_runs")))
+
+
 def test_drift_alerts_stream_restarts(spark, root):
     expected = rendered_latest(spark, root).select("account", "file_path", F.col("text").alias("expected"))
     expected = spark.createDataFrame(expected.collect(), expected.schema)
