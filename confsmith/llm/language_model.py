@@ -17,13 +17,14 @@ the automaton holds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confsmith.llm.batches import with_text_columns
@@ -227,6 +228,18 @@ def build_automaton(levels: list[pd.DataFrame], total: int, vocabulary: int, dis
     return automaton
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Until the end, shuffle files go when the query that wrote them ends; for steps that each end in a checkpoint."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def train(docs: DataFrame, order: int = ORDER, least_share: float = LEAST_SHARE) -> tuple[Automaton, DataFrame]:
     """The automaton of the frequent n-grams, and (gram, n, weight) of the rarer ones; ``n`` is null unless it is a word."""
     words = count_words(docs).checkpoint()
@@ -253,10 +266,11 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER, least_
     unknown and both scores are 0.  Repeated rows are scored alike; columns of
     ``docs`` with the added names are replaced.
     """
-    automaton, rarer = train(training, order, least_share)
+    with shuffles_freed(docs.sparkSession):
+        automaton, rarer = train(training, order, least_share)
+        # Most rare n-grams of a text were met once and are not in the model; the table spares them the join.
+        listed = docs.sparkSession.sparkContext.broadcast(slots_of(rarer))
     model = docs.sparkSession.sparkContext.broadcast(vars(automaton))
-    # Most rare n-grams of a text were met once and are not in the model; the table spares them the join.
-    listed = docs.sparkSession.sparkContext.broadcast(slots_of(rarer))
     total, vocabulary, discount = automaton.total, automaton.vocabulary, automaton.discount
     base_total = total + vocabulary + 1
     # The model gives all unknown words the weight that discounting freed.
