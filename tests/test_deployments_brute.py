@@ -10,6 +10,7 @@ import tarfile
 
 import pytest
 
+from confsmith.operators.latest import latest_wide_rows
 from confsmith.plans import deployments, hosts, rendering
 from tests import brute
 from tests.compare import norm_rows
@@ -218,3 +219,19 @@ def test_failures_after_drift(spark, data_root, scale):
     want = [(h, a, n, f, f / n) for h, (a, n, f) in groups.items()]
     got = [tuple(r) for r in failures_after_drift(spark, root).collect()]
     assert norm_rows(got) == norm_rows(want)
+
+
+def test_texts_are_not_sorted_while_they_are_read(spark, data_root):
+    plan = deployments.file_line_index(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    sorted_since_exchange = False
+    for node in plan.splitlines():
+        sorted_since_exchange = "Sort [" in node or ("Exchange" not in node and sorted_since_exchange)
+        assert not (sorted_since_exchange and "FileScan" in node and "text:string" in node)
+
+
+def test_latest_wide_rows_treats_nulls_as_equal_and_keeps_one_copy(spark):
+    rows = [("a", None, 1, "old"), ("a", None, 2, "new"), ("a", None, 2, "new"), (None, "n", None, "x"), ("b", "n", None, "y"), ("b", "n", 3, None)]
+    df = spark.createDataFrame(rows, "account string, node string, at int, text string")
+    got = {tuple(r) for r in latest_wide_rows(df, ["account", "node"], ["at"]).collect()}
+    assert got == {("a", None, 2, "new"), (None, "n", None, "x"), ("b", "n", 3, None)}
+    assert latest_wide_rows(df, ["account", "node"], ["at"]).count() == 3
