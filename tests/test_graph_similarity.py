@@ -66,3 +66,12 @@ def test_similar_pairs_recall_and_precision(spark):
     assert len(set(got) & set(want)) >= 0.95 * len(want)
     for k, v in got.items():
         assert abs(v - want[k]) < 1e-12
+
+
+def test_similar_pairs_are_all_found_at_a_low_threshold(spark):
+    rng = random.Random(11)
+    items = [(i, f"acc{i % 5}", sorted(rng.sample(range(12), rng.randrange(1, 9)))) for i in range(50)]
+    df = spark.createDataFrame(items, "id long, acc string, parts array<long>")
+    got = sorted(tuple(r)[:2] for r in similar_pairs(df, "id", "parts", "acc", Fraction(1, 2)).collect())
+    assert got == [(i, j) for (i, ga, a), (j, gb, b) in itertools.combinations(items, 2)
+                   if ga != gb and 2 * len(set(a) & set(b)) >= len(set(a) | set(b))]
