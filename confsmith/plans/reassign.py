@@ -64,22 +64,19 @@ def assign_blocks(host_rows: DataFrame, movers: DataFrame) -> DataFrame:
     todo = host_rows.join(movers.select("account"), "account", "left_semi").select("account", "host").checkpoint()
     placed = spark.createDataFrame([], "account string, k int")
     while not todo.isEmpty():
-        blocked = todo.join(taken, "host").select("account", "k").distinct()
-        cands = todo.select("account").distinct().withColumn(
-            "k", F.explode(F.sequence(F.lit(0), F.lit(N_BLOCKS - 1))))
-        free = cands.join(blocked, ["account", "k"], "left_anti").checkpoint()
-        full = todo.select("account").distinct().join(free, "account", "left_anti").checkpoint()
-        placed = placed.unionByName(full.withColumn("k", F.lit(None).cast("int")))
+        # The free blocks of a mover are one array: all blocks but those taken on a host of its own.
+        on_host = taken.groupBy("host").agg(F.collect_set("k").alias("ks"))
+        free = (todo.join(on_host, "host", "left").groupBy("account").agg(F.flatten(F.collect_list("ks")).alias("ks"))
+                    .select("account", F.array_except(F.sequence(F.lit(0).cast("long"), F.lit(N_BLOCKS - 1).cast("long")), "ks").alias("free")))
         # Movers sharing a host spread their proposals: each takes its r-th
         # free block, r being its rank among the unplaced movers on its
         # busiest host, so most of them are placed in the same round.
         rank = (todo.withColumn("_r", F.row_number().over(Window.partitionBy("host").orderBy("account")))
                     .groupBy("account").agg(F.max("_r").alias("_r")))
-        ordered = free.withColumn("_i", F.row_number().over(Window.partitionBy("account").orderBy("k")))
-        n_free = ordered.groupBy("account").agg(F.max("_i").alias("_n"))
-        prop = (ordered.join(rank, "account").join(n_free, "account")
-                       .filter(F.col("_i") == F.least(F.col("_r"), F.col("_n")))
-                       .select("account", F.col("k").cast("int").alias("k")))
+        choice = free.join(rank, "account").select("account", F.when(
+            F.size("free") > 0, F.col("free")[F.least("_r", F.size("free")) - 1]).cast("int").alias("k")).checkpoint()
+        full, prop = choice.filter("k IS NULL"), choice.filter("k IS NOT NULL")
+        placed = placed.unionByName(full)
         claims = todo.join(prop, "account")
         # On every (host, block) the smallest account name wins; a mover is
         # placed only if it wins on all of its hosts.
@@ -89,7 +86,7 @@ def assign_blocks(host_rows: DataFrame, movers: DataFrame) -> DataFrame:
         won = prop.join(lost, "account", "left_anti").checkpoint()
         placed = placed.unionByName(won)
         taken = taken.unionByName(todo.join(won, "account").select("host", "k")).distinct().checkpoint()
-        todo = todo.join(won.select("account").unionByName(full), "account", "left_anti").checkpoint()
+        todo = todo.join(won.unionByName(full).select("account"), "account", "left_anti").checkpoint()
     return placed
 
 
