@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from confsmith.functions.text import lines_of, replace_first
+from confsmith.operators.joins import join_small
 
 
 def _patch_step(repl: Callable[[Column], Column]) -> Callable[[Column, Column], Column]:
@@ -82,6 +83,7 @@ def patch_lines(docs: DataFrame, rules: DataFrame, on: list[str], col: str = "te
     ``rules`` has the ``on`` columns plus ``seq, line_no, pattern, replacement``.
     Rules are grouped per key first (ordered by ``seq``, ties by the other
     fields) and joined once, so each document is rewritten in a single pass.
+    Documents are not gathered by key: all may have the same one.
     Documents without rules come out unchanged with ``n_applied = 0``.
     """
     if validate:
@@ -89,7 +91,7 @@ def patch_lines(docs: DataFrame, rules: DataFrame, on: list[str], col: str = "te
     by_line = rules.groupBy(*on, "line_no").agg(F.sort_array(F.collect_list(F.struct(
         "seq", "pattern", F.col("replacement").alias("repl")))).alias("rules"))
     grouped = by_line.groupBy(*on).agg(F.sort_array(F.collect_list(F.struct("line_no", "rules"))).alias("_groups"))
-    joined = docs.join(grouped, on=on, how="left")
+    joined = join_small(docs, grouped, on, how="left")
     return _with_patched_groups(joined, col).drop("_groups")
 
 

@@ -104,3 +104,11 @@ def test_thousands_of_rules_on_long_texts(spark):
     start = time.time()
     assert sorted((r["i"], r["text"], r["n_applied"]) for r in patch_lines(docs, table, ["key"]).collect()) == want
     assert time.time() - start < 30
+
+
+def test_documents_are_not_gathered_by_the_key_of_their_corrections(spark):
+    docs = spark.range(40).select("id", F.lit("en").alias("lang"), F.lit("a b").alias("text"))
+    rules = spark.createDataFrame([("en", 1, 1, "b", "c")], "lang string, seq int, line_no int, pattern string, replacement string")
+    out = patch_lines(docs, rules, ["lang"])
+    assert {(r["text"], r["n_applied"]) for r in out.collect()} == {("a c", 1)}
+    assert "SortMergeJoin" not in out._jdf.queryExecution().executedPlan().toString()
