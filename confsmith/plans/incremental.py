@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from confsmith.operators.latest import latest_per_key
+from confsmith.operators.latest import latest_wide_rows
 from confsmith.operators.render import render_runs
 from confsmith.plans.answers import latest_valid_runs, param_history, rejected_runs, valid_runs
 from confsmith.plans.rendering import catalog_from
@@ -105,7 +105,7 @@ def merge_latest_snapshots(spark: SparkSession, new_files: DataFrame, stored_dir
     old_ids = read_keyed(spark, ids_path, SNAPSHOT_ID_SCHEMA).join(touched, "account", "left_semi")
     ids = old_ids.unionByName(new.select(*SNAPSHOT_ID_SCHEMA.names)).distinct().checkpoint()
     old_latest = read_keyed(spark, latest_path, SNAPSHOT_SCHEMA).join(touched, "account", "left_semi")
-    latest = latest_per_key(old_latest.drop("n_snapshots").unionByName(new), key, ["collected_at", "snapshot_id"])
+    latest = latest_wide_rows(old_latest.drop("n_snapshots").unionByName(new), key, ["collected_at", "snapshot_id"])
     counts = ids.groupBy(*key).agg(F.count(F.lit(1)).alias("n_snapshots"))
     replace_keys(spark, latest_path, latest.join(counts, key), "account", SNAPSHOT_SCHEMA)
     replace_keys(spark, ids_path, ids, "account", SNAPSHOT_ID_SCHEMA)
