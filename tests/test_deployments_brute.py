@@ -221,8 +221,12 @@ def test_failures_after_drift(spark, data_root, scale):
     assert norm_rows(got) == norm_rows(want)
 
 
-def test_texts_are_not_sorted_while_they_are_read(spark, data_root):
-    plan = deployments.file_line_index(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("job", [
+    deployments.file_line_index,
+    deployments.unfilled_placeholders,
+])
+def test_texts_are_not_sorted_while_they_are_read(spark, data_root, job):
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     sorted_since_exchange = False
     for node in plan.splitlines():
         sorted_since_exchange = "Sort [" in node or ("Exchange" not in node and sorted_since_exchange)
