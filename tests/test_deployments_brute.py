@@ -227,6 +227,7 @@ def test_failures_after_drift(spark, data_root, scale):
     deployments.config_line_diff,
     deployments.cross_node_inconsistency,
     deployments.double_inserted_values,
+    deployments.endpoint_mismatch,
 ])
 def test_texts_are_not_sorted_while_they_are_read(spark, data_root, job):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
