@@ -229,6 +229,7 @@ def test_failures_after_drift(spark, data_root, scale):
     deployments.double_inserted_values,
     deployments.endpoint_mismatch,
     deployments.stale_node_files,
+    deployments.deployed_endpoints,
 ])
 def test_texts_are_not_sorted_while_they_are_read(spark, data_root, job):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
