@@ -232,6 +232,7 @@ def test_failures_after_drift(spark, data_root, scale):
     deployments.deployed_endpoints,
     deployments.line_ending_issues,
     deployments.non_ascii_lines,
+    deployments.oversized_lines,
 ])
 def test_texts_are_not_sorted_while_they_are_read(spark, data_root, job):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
