@@ -11,7 +11,7 @@ import tarfile
 import pytest
 
 from confsmith.operators.latest import latest_wide_rows
-from confsmith.plans import deployments, hosts, rendering
+from confsmith.plans import deployments, hosts, learning, rendering
 from tests import brute
 from tests.compare import norm_rows
 
@@ -233,6 +233,7 @@ def test_failures_after_drift(spark, data_root, scale):
     deployments.line_ending_issues,
     deployments.non_ascii_lines,
     deployments.oversized_lines,
+    learning.learn_template_slots,
 ])
 def test_texts_are_not_sorted_while_they_are_read(spark, data_root, job):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
