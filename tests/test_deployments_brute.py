@@ -10,6 +10,7 @@ import tarfile
 
 import pytest
 
+from confsmith.operators import joins
 from confsmith.operators.latest import latest_wide_rows
 from confsmith.plans import deployments, hosts, learning, rendering
 from tests import brute
@@ -243,6 +244,26 @@ def test_texts_are_not_sorted_while_they_are_read(spark, data_root, job):
         assert not (sorted_since_exchange and "FileScan" in node and "text:string" in node)
 
 
+def text_sorts(plan):
+    """For each sort of rows with whole texts: the number of tasks."""
+    if plan.nodeName().startswith("AdaptiveSparkPlan"):
+        yield from text_sorts(plan.initialPlan())
+    columns = [plan.output().apply(k) for k in range(plan.output().size())] if plan.nodeName() == "Sort" else []
+    if any(c.name() in ("text", "expected") and c.dataType().simpleString() == "string" for c in columns):
+        yield plan.outputPartitioning().numPartitions()
+    for k in range(plan.children().size()):
+        yield from text_sorts(plan.children().apply(k))
+
+
+@pytest.mark.parametrize("job", [
+    deployments.unfilled_placeholders,
+])
+def test_texts_are_sorted_in_tasks_that_grow_in_number(spark, data_root, monkeypatch, job):
+    monkeypatch.setattr(joins, "TASK_BYTES", 1 << 14)
+    tasks = list(text_sorts(job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan()))
+    assert all(n > 20 for n in tasks), tasks
+
+
 def test_latest_wide_rows_treats_nulls_as_equal_and_keeps_one_copy(spark):
     rows = [("a", None, 1, "old"), ("a", None, 2, "new"), ("a", None, 2, "new"), (None, "n", None, "x"), ("b", "n", None, "y"), ("b", "n", 3, None)]
     df = spark.createDataFrame(rows, "account string, node string, at int, text string")
