@@ -83,7 +83,7 @@ def learned_slots(files: DataFrame, runs: DataFrame, templates: DataFrame) -> Da
     most files leave as it is gets no row.
     """
     examples = files.filter(F.col("text").isNotNull() & ~F.col("file_path").isin(HADOOP_WORKERS, SPARK_WORKERS)).join(
-        runs.select("account", "template_set", "home_dir", "master", "second", "port_first"), "account")
+        runs.select("account", "template_set", "home_dir", "master", "second", "port_first").hint("shuffle_hash"), "account")
     known = templates.select("template_set", "file_path", F.transform(lines_of("text"), rstrip_blanks_cr).alias("_template"))
     paired = join_small(examples, known, ["template_set", "file_path"]).withColumn("_deployed", F.transform(lines_of("text"), rstrip_blanks_cr))
     lines = paired.select("template_set", "file_path", "home_dir", "master", "second", "port_first",
