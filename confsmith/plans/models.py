@@ -18,10 +18,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from confsmith.functions.text import lines_of
 from confsmith.functions.time import epoch_us
 from confsmith.operators.ordered import scan, with_bucket
 from confsmith.plans.answers import classify_answers
@@ -31,6 +30,17 @@ from confsmith.sources.tables import read_table
 TRAIN_DIGITS = "01234567"
 
 
+def has_placeholder(text: Column) -> Column:
+    """Whether a file still holds a placeholder of its template, found in one pass even in long runs of capitals."""
+    host = text.contains("_HOST") & text.rlike("[A-Z_]{4}_HOST")
+    return host | text.contains("<SPARK_MASTER") | text.contains(":PORT") | text.contains("NAMENODE")
+
+
+def has_long_line(text: Column) -> Column:
+    """Whether a file has a line of more than 1000 characters; it is not split for that."""
+    return text.rlike(r"(?:\A|\n)[^\n]{1001}")
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
     runs = read_table(spark, root, "service_runs").filter(F.col("exit_code").isNotNull())
     # A step ends after it began, so it is never part of its own history.
@@ -50,7 +60,6 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("valid"), F.col("master")).alias("a_master"),
         (F.col("master_raw") != F.col("master")).cast("double").alias("a_messy"))
     nf = read_table(spark, root, "node_files")
-    lines = lines_of("text")
     f = nf.select(
         "snapshot_id", "account", F.col("collected_at").alias("t"), F.lit(1).alias("kind"),
         F.col("text").isNull().cast("double").alias("f_null"),
@@ -59,10 +68,8 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(~F.col("text").endswith("\n") & (F.col("text") != ""), F.lit(False)).cast("double")
          .alias("f_nofinal"),
         F.coalesce(F.col("text").rlike("[^\\x00-\\x7F]"), F.lit(False)).cast("double").alias("f_nonascii"),
-        F.coalesce(F.size(F.filter(lines, lambda l: F.length(l) > 1000)) > 0, F.lit(False)).cast("double")
-         .alias("f_long"),
-        F.coalesce(F.col("text").rlike("[A-Z_]{4,}_HOST|<SPARK_MASTER|:PORT|NAMENODE"), F.lit(False))
-         .cast("double").alias("f_placeholder"),
+        F.coalesce(has_long_line(F.col("text")), F.lit(False)).cast("double").alias("f_long"),
+        F.coalesce(has_placeholder(F.col("text")), F.lit(False)).cast("double").alias("f_placeholder"),
         F.coalesce(F.length("text"), F.lit(0)).cast("double").alias("f_len")).dropDuplicates(["snapshot_id"]).drop("snapshot_id")
     history = a.unionByName(f, allowMissingColumns=True).unionByName(ended, allowMissingColumns=True)
     return steps.unionByName(history, allowMissingColumns=True)

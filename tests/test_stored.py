@@ -4,6 +4,7 @@ import hashlib
 import io
 import os
 import tarfile
+import time
 from collections import defaultdict
 from itertools import combinations, groupby
 
@@ -70,6 +71,17 @@ def test_near_duplicate_files(spark, data_root):
     assert {(r["snapshot_a"], r["snapshot_b"]): r["similarity"] for r in got} == pytest.approx(expected) and len(got) == len(expected)
 
 
+def test_texts_are_searched_in_one_pass(spark):
+    """Made-up files; the last one is a single line of capitals, which patterns that start anew at each of them never get through."""
+    texts = ["", "ABC_HOST\n", "xABCD_HOST", "a<SPARK_MASTER>", "x:PORT", "my NAMENODE", "é" * 1000 + "\n" + "b" * 1000, "a\n" + "é" * 1001 + "\n", None, "A" * 400_000]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    begin = time.monotonic()
+    got = df.select("i", models.has_placeholder(df.text), models.has_long_line(df.text)).orderBy("i").collect()
+    assert time.monotonic() - begin < 20
+    assert [r[1] for r in got] == [False, False, True, True, True, True, False, False, None, False]
+    assert [r[2] for r in got] == [False] * 7 + [True, None, True]
+
+
 def ranked_area(scores, failed):
     """Area under the ROC curve; equal scores count half."""
     pairs = sorted(zip(scores, failed))
