@@ -21,12 +21,26 @@ from pyspark.sql import types as T
 from confsmith.session import checkpoint_root
 
 BUCKET = "key_bucket"
+#: Tasks for each core that write or list one folder per key.
+FOLDER_TASKS = 4
+
+
+def folder_tasks(spark: SparkSession) -> int:
+    return FOLDER_TASKS * spark.sparkContext.defaultParallelism
 
 
 def write_account_folders(df: DataFrame, path: str, account_col: str = "account") -> None:
-    """Write ``df`` as one folder per account, replacing those accounts' folders."""
-    (df.repartition(account_col).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(account_col).parquet(path))
+    """Write ``df`` as one folder per account, replacing those accounts' folders.
+
+    Opening files takes the time here, so all cores share the folders, however
+    few bytes they hold.  Tasks move their own files to the staging folder, so
+    that the driver moves each folder only once.
+    """
+    spark = df.sparkSession
+    tasks = max(folder_tasks(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    (df.repartition(tasks, account_col).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+       .partitionBy(account_col).parquet(path))
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -35,13 +49,21 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored table at ``path``, or an empty one with ``schema`` if none exists yet."""
+    """The stored table at ``path``, or an empty one with ``schema`` if none exists yet.
+
+    Each task lists many folders: to list one takes less time than to start a task.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(folder_tasks(spark)))
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as exc:  # a missing folder is an empty table
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+    finally:
+        spark.conf.set(key, before)
 
 
 def merge_by_key(spark: SparkSession, path: str, changed: DataFrame, key: str) -> None:
@@ -51,8 +73,7 @@ def merge_by_key(spark: SparkSession, path: str, changed: DataFrame, key: str) -
     rewrites just those partitions.  Rows of other keys are untouched, and
     writing the same ``changed`` twice gives the same table.
     """
-    (changed.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(key).parquet(path))
+    write_account_folders(changed, path, key)
 
 
 def _bucket(key: str, buckets: int) -> Column:

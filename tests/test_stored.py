@@ -9,9 +9,11 @@ from collections import defaultdict
 from itertools import combinations, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from confsmith.functions.text import lines_of
 from confsmith.plans import answers, deployments, models, rendering, stored
+from confsmith.sinks.tables import read_table_or_empty, write_account_folders
 from tests import brute
 from tests.compare import norm_rows
 
@@ -108,3 +110,16 @@ def test_failures_are_predicted_as_well_as_by_past_rates(spark, data_root):
         rate.append((sum(known) + 1) / (len(known) + 10))
     model, baseline = ranked_area([predicted[r["entry_id"]] for r in steps], failed), ranked_area(rate, failed)
     assert model >= baseline - 0.02
+
+
+def test_account_folders_are_written_by_many_tasks(spark, tmp_path):
+    path, key = str(tmp_path / "accounts"), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    rows = spark.range(60).selectExpr("concat('a', id) as account", "id as run_id")
+    write_account_folders(rows, path)
+    write_account_folders(rows.filter("run_id < 30").withColumn("run_id", F.col("run_id") + 100), path)
+    tasks = {file.name.split("-")[1] for file in (tmp_path / "accounts").glob("account=*/part-*")}
+    assert len(tasks) > 1
+    before = spark.conf.get(key)
+    stored = read_table_or_empty(spark, path, rows.schema)
+    assert {tuple(r) for r in stored.select("account", "run_id").collect()} == {(f"a{k}", k + 100 * (k < 30)) for k in range(60)}
+    assert spark.conf.get(key) == before
