@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ import corpus_pipeline
 from confsmith.llm import (language_model, near_duplicates, near_vectors, personal_data, quality_rules, queries, repeated_passages,
                            sentence_pieces, source_mix, token_counts, url_rules)
 from confsmith.llm.queries import SITES
+from confsmith.session import checkpoint_root
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 VOCABULARY = ["the", "Of", "and", "straße", "été", "niño", "to", "in", "word,", "end."] + [f"w{i}" for i in range(60)]
@@ -239,6 +242,14 @@ def test_automaton_probabilities_sum_to_one(docs):
         assert total == pytest.approx(1, abs=1e-6)
 
 
+def test_training_leaves_only_the_weights_on_disk(spark, docs):
+    checkpoint_root(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.glob("rdd-*"))
+    _, (weights, _) = language_model.train(docs, least_share=1)
+    assert len(set(folder.glob("rdd-*")) - before) == 1 and weights.count() > 0
+
+
 def odd_strings(letters, n=400):
     r = random.Random(4)
     return ["", None, " ", "   "] + ["".join(r.choice(letters) for _ in range(r.randrange(50))) for _ in range(n)]
